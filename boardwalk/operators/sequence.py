@@ -18,3 +18,30 @@ def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: s
     if first_marker:
         cols.append((F.row_number().over(w) == 1).alias(first_marker))
     return df.select("*", *cols)
+
+
+def global_rank(df: DataFrame, order: list, out: str = "rank") -> DataFrame:
+    """Number rows 1..n by ``order`` without moving them into one partition.
+
+    The rows are range-partitioned and sorted, written as a checkpoint so
+    that every later read sees the same partitions, and numbered as
+    "rows in earlier partitions + position in own partition".  Only one count
+    per partition reaches the driver.
+    """
+    from boardwalk.session import shared_root
+
+    shared_root(df.sparkSession)
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = sorted_df.select("*", F.spark_partition_id().alias("_pid"),
+                              F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    counts = sorted(
+        (r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    spark = df.sparkSession
+    off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return tagged.join(F.broadcast(off), "_pid").select(
+        "*", (F.col("_offset") + local + 1).cast("int").alias(out)).drop("_pid", "_mid", "_offset")

@@ -35,6 +35,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "board
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
@@ -75,3 +76,12 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle the named module's functions by value inside task closures."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -126,23 +126,25 @@ def quarantine(responses: DataFrame) -> DataFrame:
     )
 
 
-def scan_sightings(responses: DataFrame) -> DataFrame:
+def scan_sightings(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per posting element kept from each distinct response.
 
     Columns: response keys, ``pos``, ``payload_v`` (variant) and ``job_key``.
     Landed copies give equal (response_id, pos) rows and are dropped after the
     explode, which also spreads a large board's postings over partitions.
+    Callers that are insensitive to copies (distinct counts) pass
+    ``dedupe=False`` and skip that shuffle.
     """
     parsed = parse_responses(responses).where(F.size("jobs") > 0)
     exploded = parsed.select(
         "response_id", "run_id", "board_pos", "slug", "page", "fetched_at",
         F.posexplode("jobs").alias("pos", "payload_v"),
     )
-    return (
+    out = (
         exploded.withColumn("pos", F.col("pos").cast("int"))
         .withColumn("job_key", F.concat(F.col("slug"), F.lit(":"), payload.greenhouse_id(F.col("payload_v"))))
-        .dropDuplicates(["response_id", "pos"])
     )
+    return out.dropDuplicates(["response_id", "pos"]) if dedupe else out
 
 
 def board_feed_scan(responses: DataFrame) -> DataFrame:
