@@ -106,3 +106,10 @@ def normalize_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "response_id", "pos", "job_key", "company_slug", "company_name", "greenhouse_id", "url", "title",
         "primary_location", "is_us", "description_text", "job_text", "posted_at", "content_hash",
         "observed_at", "payload_json", "location_raw")
+
+
+def quarantine_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed responses written whole to a new quarantine table and read back."""
+    from boardwalk.session import new_work_dir
+
+    return quarantine_responses(spark, tables_dir, new_work_dir(spark, "quarantine"))
