@@ -67,3 +67,42 @@ def posting_detail_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored posting with its latest landed detail response, status and error flag."""
     t = Tables(spark, tables_dir)
     return maintenance.posting_details(t.job_store, t.detail_responses)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+INVALIDATE_HASHES_SQL = """
+SELECT job_key, company_slug, company_name, greenhouse_id, url, payload_json, first_seen_at, last_seen_at,
+       CASE WHEN job_key IN (SELECT job_key FROM hash_resets) THEN 'FORCE_CHANGE' ELSE content_hash END
+         AS content_hash,
+       is_active
+FROM job_store
+"""
+
+POSTING_DETAIL_FETCH_SQL = """
+WITH ranked AS (
+  SELECT slug, job_id, status, body,
+         row_number() OVER (PARTITION BY slug, job_id ORDER BY fetched_at DESC, detail_id DESC) AS rn
+  FROM detail_responses
+), latest AS (
+  SELECT slug, job_id, status, body,
+         coalesce(regexp_matches(body, '^[ \\t\\n\\r]*\\{') AND json_valid(body), false) AS is_object
+  FROM ranked WHERE rn = 1
+)
+SELECT s.job_key,
+       l.status AS detail_status,
+       CASE WHEN l.status = 200 AND l.is_object THEN l.body END AS detail_json,
+       coalesce(l.status NOT IN (200, 404) OR (l.status = 200 AND NOT l.is_object), false) AS detail_error
+FROM job_store s LEFT JOIN latest l ON s.company_slug = l.slug AND s.greenhouse_id = l.job_id
+"""
+
+CASCADE_DELETE_SQL = """
+WITH kept AS (SELECT job_key FROM job_store WHERE last_seen_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00')
+SELECT 'job_store' AS table_name, count(*) AS rows_before,
+       count(*) - (SELECT count(*) FROM kept) AS rows_deleted, (SELECT count(*) FROM kept) AS rows_after
+FROM job_store
+UNION ALL
+SELECT 'job_embeddings', count(*),
+       count(*) FILTER (WHERE job_key NOT IN (SELECT job_key FROM kept)),
+       count(*) FILTER (WHERE job_key IN (SELECT job_key FROM kept))
+FROM job_embeddings
+"""

@@ -165,3 +165,23 @@ def company_facet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("first_seen_at").alias("first_seen"),
         F.max("last_seen_at").alias("last_seen"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+LATEST_INGEST_RUN_SQL = """
+SELECT * FROM ingest_runs ORDER BY started_at DESC, run_id ASC LIMIT 1
+"""
+
+LATEST_EMBEDDING_RUN_SQL = """
+SELECT embedding_run_id, model_name, dim FROM embedding_runs
+ORDER BY created_at DESC, embedding_run_id ASC LIMIT 1
+"""
+
+DISTINCT_COMPANIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY company_name) AS INTEGER) AS rank, company_name, n_postings
+FROM (SELECT company_name, count(*) AS n_postings FROM job_store GROUP BY company_name)
+"""
+
+FILTER_COMPANY_SQL = """
+SELECT job_key, company_slug FROM job_store WHERE company_name = 'Quorvane Staffing'
+"""

@@ -113,3 +113,9 @@ def quarantine_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from boardwalk.session import new_work_dir
 
     return quarantine_responses(spark, tables_dir, new_work_dir(spark, "quarantine"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+BOARD_REGISTRY_SQL = """
+SELECT board_pos, slug, coalesce(name, slug) AS name FROM boards ORDER BY board_pos
+"""

@@ -218,3 +218,24 @@ def embed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = latest.model_name if latest else "textenc-mini-v2"
     vecs, _ = embed_corpus_with(spark, t.job_store, t.embedding_runs, model, new_work_dir(spark, "embed"))
     return vecs.select("job_key", "embedding_run_id", "model_name", "embedding", "created_at")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+COSINE_SCORES_SQL = """
+WITH run AS (SELECT * FROM embedding_runs ORDER BY created_at DESC, embedding_run_id LIMIT 1),
+v AS (
+  SELECT DISTINCT e.job_key, CAST(e.embedding AS DOUBLE[]) AS a
+  FROM job_embeddings e JOIN run ON e.embedding_run_id = run.embedding_run_id
+  WHERE len(e.embedding) = run.dim
+),
+q AS (
+  SELECT DISTINCT qv.query_id, CAST(qv.embedding AS DOUBLE[]) AS b
+  FROM query_vectors qv JOIN run ON qv.model_name = run.model_name
+  WHERE len(qv.embedding) = run.dim
+)
+SELECT q.query_id, v.job_key,
+       CASE WHEN list_dot_product(v.a, v.a) = 0 OR list_dot_product(q.b, q.b) = 0 THEN NULL
+            ELSE list_dot_product(v.a, q.b) / (sqrt(list_dot_product(v.a, v.a)) * sqrt(list_dot_product(q.b, q.b)))
+       END AS score
+FROM v CROSS JOIN q
+"""
