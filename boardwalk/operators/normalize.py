@@ -18,10 +18,16 @@ NORMALIZED_COLUMNS = ["title", "primary_location", "is_us", "description_text",
 
 
 def _derive(df: DataFrame, payload_col: str, keep: list[str]) -> DataFrame:
-    """Add title, url, location, description, dates, text and hash from a variant column."""
+    """Add title, url, location, description, dates, text and hash from a variant column.
+
+    The payload fields come out of a generator (``inline`` of a one-element
+    array).  Catalyst does not push filters on generated columns below a
+    generator, so a later filter such as ``job_text != ''`` cannot inline the
+    JSON parse and the regexes into the predicate: each row is parsed and
+    cleaned once.
+    """
     e = F.col(payload_col)
-    first = df.select(
-        *keep,
+    fields = F.struct(
         payload.greenhouse_id(e).alias("greenhouse_id"),
         payload.title(e).alias("title"),
         payload.url(e).alias("url_from_payload"),
@@ -30,6 +36,7 @@ def _derive(df: DataFrame, payload_col: str, keep: list[str]) -> DataFrame:
         payload.posted_at(e).alias("posted_at"),
         payload.location_raw(e).alias("location_raw"),
     )
+    first = df.select(*keep, F.inline(F.array(fields)))
     t, loc, desc = F.col("title"), F.col("primary_location"), F.col("description_text")
     return first.select(
         "*",
