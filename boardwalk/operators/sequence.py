@@ -65,13 +65,28 @@ def _local_previous(key: str, value: str, out: str):
     return run
 
 
+# Largest key group (rows) that one window task handles; hotter keys take the range path.
+HOT_KEY_ROWS = 500_000
+
+
 def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                   first_marker: str | None = None) -> DataFrame:
+                   first_marker: str | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``key`` by ``order``.
 
     ``first_marker`` optionally names a boolean column that marks each key's
-    first row.  Rows must be unique by (key, order).
+    first row.  Rows must be unique by (key, order).  One narrow aggregation
+    measures the largest key group: up to ``hot_key_rows`` a window per key
+    is cheapest; beyond it the range-partitioned method splits the hot key.
     """
+    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if biggest <= hot_key_rows:
+        return previous_value_by_window(df, key, order, value, out, first_marker)
+    return previous_value_by_range(df, key, order, value, out, first_marker)
+
+
+def previous_value_by_range(df: DataFrame, key: str, order: list[str], value: str, out: str,
+                            first_marker: str | None = None) -> DataFrame:
+    """``previous_value`` over range partitions of (key, order), for hot keys."""
     spark = df.sparkSession
     shared_root(spark)
     value_type = df.schema[value].dataType
@@ -129,7 +144,7 @@ def global_rank(df: DataFrame, order: list, out: str = "rank") -> DataFrame:
 
 def previous_value_by_window(df: DataFrame, key: str, order: list[str], value: str, out: str,
                              first_marker: str | None = None) -> DataFrame:
-    """The same result with one window per key (simple; one task per key)."""
+    """``previous_value`` with one window per key (one task holds a whole key)."""
     w = Window.partitionBy(key).orderBy(*order)
     cols = [F.lag(value).over(w).alias(out)]
     if first_marker:

@@ -24,7 +24,7 @@ def test_previous_value_matches_window_with_a_hot_key(spark):
     spark.conf.set(key, "false")
     try:
         df = spark.createDataFrame(_rows(), "job_key string, seq int, h string").repartition(13)
-        got = previous_value(df, "job_key", ["seq"], "h", "prev", first_marker="first")
+        got = previous_value(df, "job_key", ["seq"], "h", "prev", first_marker="first", hot_key_rows=1000)
         want = previous_value_by_window(df, "job_key", ["seq"], "h", "prev", first_marker="first")
         g = sorted(tuple(r) for r in got.collect())
         w = sorted(tuple(r) for r in want.collect())
