@@ -28,7 +28,8 @@ NORM_COLUMNS = ["job_key", "title", "primary_location", "is_us", "description_te
                 "posted_at", "updated_at"]
 
 
-def detect_changes(store: DataFrame, sightings: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def detect_changes(store: DataFrame, sightings: DataFrame, extra: list[str] | None = None,
+                   order: list[str] | None = None) -> DataFrame:
     """Classify every sighting as new, updated or unchanged.
 
     ``prev_hash`` is the hash of the key's latest earlier sighting, else the
@@ -39,8 +40,10 @@ def detect_changes(store: DataFrame, sightings: DataFrame, extra: list[str] | No
     join on the key, so the stored table is never sorted.
     """
     extra = list(extra or [])
-    narrow = sightings.select("job_key", *ORDER, "content_hash", *extra)
-    with_prev = previous_value(narrow, "job_key", ORDER, "content_hash", "prev_sighted")
+    order = list(order or ORDER)
+    lead = [c for c in order if c not in ORDER and c not in extra]
+    narrow = sightings.select("job_key", *lead, *ORDER, "content_hash", *extra)
+    with_prev = previous_value(narrow, "job_key", order, "content_hash", "prev_sighted")
     stored = store.select("job_key", F.col("content_hash").alias("stored_hash"))
     joined = with_prev.join(stored, "job_key", "left")
     prev = F.coalesce(F.col("prev_sighted"), F.col("stored_hash"))
@@ -54,10 +57,10 @@ def detect_changes(store: DataFrame, sightings: DataFrame, extra: list[str] | No
         "observed_at", *extra)
 
 
-def latest_sightings(sightings: DataFrame) -> DataFrame:
+def latest_sightings(sightings: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per key: the fields of its last sighting and its first sighting time."""
     fields = [c for c in sightings.columns if c != "job_key"]
-    order = F.struct(*[F.col(c) for c in ORDER])
+    order = F.struct(*[F.col(c) for c in (order or ORDER)])
     return sightings.groupBy("job_key").agg(
         F.max_by(F.struct(*fields), order).alias("last"),
         F.min("observed_at").alias("first_observed_at"),
