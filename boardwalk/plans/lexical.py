@@ -109,11 +109,14 @@ def hydrate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_term_frequencies(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Terms in at least ``min_share`` of indexed postings, with document counts.
 
-    Document frequencies come from one partial aggregation per term; the
-    threshold prunes all rarer terms before anything leaves the aggregation.
+    Each posting contributes its distinct terms once; the count per term is a
+    partial aggregation, so only per-partition term counts are shuffled (not
+    the posting text), and the threshold drops all rarer terms.
     """
+    from boardwalk.functions.terms import terms
+
     corpus = tfidf_corpus(spark, tables_dir)
     n = corpus.count()
-    counts = tfidf.term_counts(corpus)
-    df = counts.groupBy("term").agg(F.count("*").alias("df_estimate"))
+    per_doc = corpus.select(F.explode(F.array_distinct(terms(F.col("job_text")))).alias("term"))
+    df = per_doc.groupBy("term").agg(F.count("*").alias("df_estimate"))
     return df.where(F.col("df_estimate") >= F.lit(min_share * n))

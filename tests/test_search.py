@@ -132,3 +132,12 @@ def test_fixture_scores(spark):
 def test_facet_predicate_ignores_unknown_family():
     assert str(facets.facet_predicate(us_only=False, role_family="ds", company="(All)")) == str(
         facets.facet_predicate(us_only=False, role_family=None, company=None))
+
+
+def test_frequent_terms_have_exact_document_counts(spark):
+    d = data_dir("sf0.01")
+    corpus = {r.job_key: r.job_text for r in lexical.tfidf_corpus(spark, d).collect()}
+    df = Counter(t for text in corpus.values() for t in set(_terms(text)))
+    n = len(corpus)
+    got = {r.term: r.df_estimate for r in lexical.approx_term_frequencies(spark, d).collect()}
+    assert got == {t: c for t, c in df.items() if c >= 0.01 * n}
