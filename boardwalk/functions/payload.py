@@ -118,26 +118,3 @@ def posted_at(e: Column) -> Column:
     fp = sub(e, "$.first_published")
     return F.when(vtype(fp) == "STRING", text.parse_posted_at(as_string(fp)))
 
-
-def normalized_fields(e: Column) -> dict[str, Column]:
-    """All fields derived from one payload, as named Columns.
-
-    The derived columns reference each other only through the expressions
-    above, so a single ``select`` evaluates the lot and whole-stage codegen
-    shares the repeated variant reads.
-    """
-    t = title(e)
-    loc = primary_location(e)
-    desc = text.clean_html(content(e))
-    return {
-        "greenhouse_id": greenhouse_id(e),
-        "title": t,
-        "url": url(e),
-        "primary_location": loc,
-        "is_us": text.is_us_location(loc),
-        "description_text": desc,
-        "job_text": text.job_text(t, loc, desc),
-        "posted_at": posted_at(e),
-        "content_hash": text.content_hash(t, loc, desc),
-        "location_raw": location_raw(e),
-    }

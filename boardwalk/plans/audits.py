@@ -69,7 +69,7 @@ def posting_detail_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.posting_details(t.job_store, t.detail_responses)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result, for tests (DuckDB, tables registered as views by name).
 INVALIDATE_HASHES_SQL = """
 SELECT job_key, company_slug, company_name, greenhouse_id, url, payload_json, first_seen_at, last_seen_at,
        CASE WHEN job_key IN (SELECT job_key FROM hash_resets) THEN 'FORCE_CHANGE' ELSE content_hash END

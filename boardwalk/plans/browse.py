@@ -167,7 +167,7 @@ def company_facet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result, for tests (DuckDB, tables registered as views by name).
 LATEST_INGEST_RUN_SQL = """
 SELECT * FROM ingest_runs ORDER BY started_at DESC, run_id ASC LIMIT 1
 """

@@ -115,7 +115,7 @@ def quarantine_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_responses(spark, tables_dir, new_work_dir(spark, "quarantine"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result, for tests (DuckDB, tables registered as views by name).
 BOARD_REGISTRY_SQL = """
 SELECT board_pos, slug, coalesce(name, slug) AS name FROM boards ORDER BY board_pos
 """

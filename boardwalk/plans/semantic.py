@@ -220,7 +220,7 @@ def embed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vecs.select("job_key", "embedding_run_id", "model_name", "embedding", "created_at")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result, for tests (DuckDB, tables registered as views by name).
 COSINE_SCORES_SQL = """
 WITH run AS (SELECT * FROM embedding_runs ORDER BY created_at DESC, embedding_run_id LIMIT 1),
 v AS (

@@ -1,4 +1,4 @@
-"""Queries with reference SQL, compared with DuckDB over the same tables."""
+"""Queries with result SQL, compared with DuckDB over the same tables."""
 
 import math
 import os
@@ -43,7 +43,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_result_sql(spark, name, folder):
     fn, sql = CASES[name]
     d = data_dir(folder)
     cols, want = _duck(d, sql)
