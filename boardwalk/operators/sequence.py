@@ -76,7 +76,12 @@ def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: s
     first row.  Rows must be unique by (key, order).  One narrow aggregation
     measures the largest key group: up to ``hot_key_rows`` a window per key
     is cheapest; beyond it the range-partitioned method splits the hot key.
+    The input is checkpointed first, so its upstream runs once.
     """
+    # Materialise the (narrow) input once: the size check and the ordering
+    # both read it, and its upstream (parsing landed bodies) is costly.
+    shared_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     biggest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if biggest <= hot_key_rows:
         return previous_value_by_window(df, key, order, value, out, first_marker)
