@@ -10,6 +10,7 @@ are summed up by a checksum where the text is.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -26,32 +27,75 @@ from boardwalk.sources.tables import table_path
 
 CAPACITY = 4096
 END_OF_TEXT = 1
-# Text whose distinct words are tokenized together.
-TOKENIZED_BYTES = 12 << 20
+# Text and distinct words that are tokenized together.
+TOKENIZED_BYTES = 4 << 20
+ENCODED_WORDS = 20_000
 # Groups that meet in one task of the next round, and the pieces such a task may hold.
 FAN_IN = 8
 TASK_PIECES = 1_000_000
+LETTER = np.isin(np.arange(256), list(string.ascii_lowercase.encode()))
+PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, group int, sequence_id long, offset long, open boolean"
 
 
-def _token_ids(tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all rows and the offset of each row in them.
+def _units(column: pa.Array) -> W.Words:
+    """Lower-cased words, also cut where an ASCII letter meets ASCII punctuation.
 
-    The tokenizer drops white space and never joins what it separates, so each
-    distinct word is tokenized once and its ids are copied to every occurrence.
+    The tokenizer ignores case, drops white space and never joins across these
+    cuts.  An apostrophe is no cut, as it starts contractions.
     """
-    words = W.find_words(column)
-    _, first, kind = np.unique(W.hash_words(words), return_index=True, return_inverse=True)
-    raw = words.raw.tobytes()
-    texts = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
-    begins = np.cumsum(sizes) - sizes
-    ends = np.concatenate([[0], np.cumsum(sizes[kind])])
-    at = np.repeat(begins[kind] - ends[:-1], sizes[kind]) + np.arange(ends[-1])
-    return flat[at], ends[words.bounds]
+    words = W.find_words(column, lower=True)
+    before, after = words.raw[:-1], words.raw[1:]
+    cuts = np.flatnonzero((LETTER[before] & PUNCTUATION[after]) | (PUNCTUATION[before] & LETTER[after])) + 1
+    starts, ends = (np.sort(np.concatenate([x, cuts]), kind="stable") for x in (words.starts, words.ends))
+    _, offsets = W.utf8(column)
+    return W.Words(words.raw, starts, ends, np.searchsorted(starts, offsets))
+
+
+class WordTokens:
+    """Token ids by word: each is tokenized once, and its ids are copied to every occurrence.
+
+    The store starts anew when it is full, which costs time but changes no result.
+    """
+
+    def __init__(self, tokenizer, most_words: int = 2_000_000):
+        self.tokenizer, self.most_words = tokenizer, most_words
+        self.clear()
+
+    def clear(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # hashes of words, sorted
+        self.begins = self.sizes = np.zeros(0, np.int64)  # where their ids lie in self.ids
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, words: W.Words, hashes: np.ndarray, first: np.ndarray) -> None:
+        raw = words.raw.tobytes()
+        sizes, ids = [np.zeros(0, np.int64)], [self.ids]
+        for k in range(0, len(first), ENCODED_WORDS):
+            part = first[k : k + ENCODED_WORDS]
+            texts = [raw[a:b].decode() for a, b in zip(words.starts[part].tolist(), words.ends[part].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for word in found for i in word), np.uint32))
+        sizes = np.concatenate(sizes)
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.begins, self.sizes = (np.insert(x, at, y) for x, y in ((self.known, hashes), (self.begins, begins), (self.sizes, sizes)))
+        self.ids = np.concatenate(ids)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all rows and the offset of each row in them."""
+        words = _units(column)
+        distinct, first, kind = np.unique(W.hash_words(words), return_index=True, return_inverse=True)
+        if len(self.known) > self.most_words:
+            self.clear()
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        self._learn(words, distinct[new], first[new])
+        at = np.searchsorted(self.known, distinct)[kind]
+        sizes = self.sizes[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(self.begins[at] - ends[:-1], sizes) + np.arange(ends[-1])
+        return self.ids[places], ends[words.bounds]
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -66,8 +110,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
+        store = WordTokens(tokenizer)
         for batch in W.chunks(batches, "text", TOKENIZED_BYTES):
-            ids, bounds = _token_ids(tokenizer, batch.column("text"))
+            ids, bounds = store.encode(batch.column("text"))
             rows = []
             for row, (begin, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                 own = np.append(ids[begin:end], np.uint32(END_OF_TEXT)).astype("<u4")
