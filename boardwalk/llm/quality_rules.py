@@ -41,16 +41,18 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     Repeated windows are neighbours once windows are sorted by hash.  Their
     places, sorted again, tell how many words they cover.
     """
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (window - 1), F.lit(0)))
-    hashed = F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, window)]))
+    runs = lambda h: F.transform(
+        F.slice(h, 1, F.greatest(F.size(h) - (window - 1), F.lit(0))), lambda w, i: F.xxhash64(w, *[F.get(h, i + k) for k in range(1, window)])
+    )
+    hashed = _let(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
     def covered(hashes: Column) -> Column:
         def repeats(placed: Column) -> Column:
             same = lambda x, other: F.coalesce(F.get(placed, other)["hash"] == x["hash"], F.lit(False))
             return F.filter(placed, lambda x, i: same(x, i - 1) | same(x, i + 1))
 
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-        at = F.array_sort(F.transform(_let(placed, repeats), lambda x: x["at"]))
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        at = F.sort_array(F.transform(_let(placed, repeats), lambda x: x["at"]))
         start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
         step = lambda s, a: F.struct((s["n"] + a + window - F.greatest(a, s["end"])).alias("n"), (a + window).alias("end"))
         return F.aggregate(at, start, step, lambda s: s["n"])
@@ -70,9 +72,13 @@ def _grams(words: Column) -> Column:
 
 
 def _split(docs: DataFrame) -> DataFrame:
-    """Each whole row in ``row``, apart from what is measured on it."""
+    """Each whole row in ``row``, apart from what is measured on it.
+
+    Words come out of a generator, as the optimizer would else copy the split
+    into every place that uses them.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"), words_of(text).alias("words"))
+    return docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"), F.explode(F.array(words_of(text))).alias("words"))
 
 
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
@@ -101,9 +107,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     weights = gram_weights(docs, trusted)
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
-    measured = _split(docs).select(
-        "row",
-        "doc_id",
+    counts = F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         (F.size(F.split("text", SYMBOL, -1)) - 1).cast("long").alias("n_symbols"),
@@ -111,6 +115,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.aggregate(_grams(F.col("words")), F.lit(0.0), lambda s, g: s + F.get(weights, g.cast("int"))).alias("total"),
     )
+    measured = _split(docs).select("row", "doc_id", F.inline(F.array(counts)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     scored = measured.withColumn("llr", F.col("total") / F.greatest("n_words", F.lit(1))).drop("total").withColumn("base_failed", failed)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= LIMIT))
