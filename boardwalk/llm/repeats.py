@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwalk.llm import words as W
-from boardwalk.plans.storage import fresh_path, write_new
-from boardwalk.session import new_work_dir
 
+ANCHORS = "anchor long, doc_id long"
 STRETCHES = "anchor long, doc_id long, start long, n long, content binary"
 REMOVED = "doc_id long, begin long, end long"
 # Content that is put in suffix order together.
@@ -30,6 +29,36 @@ SORTED_BYTES = 4 << 20
 Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; true at the start."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by anchor and document, those whose anchor has several documents.
+
+    The last row waits for the next batch, so no anchor's rows are held together.
+    """
+    before = (None, None, True)  # anchor, document, whether it has been told
+    for batch in batches:
+        anchor, doc = (batch.column(c).to_numpy() for c in ("anchor", "doc_id"))
+        if not len(anchor):
+            continue
+        if before[0] is not None and not before[2]:
+            anchor, doc = np.append(before[0], anchor), np.append(before[1], doc)
+        same = ~_changes(anchor)
+        other = same & _changes(doc)
+        first = np.flatnonzero(~same)
+        many = np.add.reduceat(other, first) > 0
+        told = many[np.cumsum(~same) - 1]
+        if before[2] and before[0] == anchor[0]:
+            told[: first[1] if len(first) > 1 else len(told)] = True
+        before = (anchor[-1], doc[-1], bool(told[-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(anchor[told]), pa.array(doc[told])], ["anchor", "doc_id"])
+
+
 def _stretches(windows: Windows, stride: int, width: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: anchor, row, start, number, and their content's span."""
     anchor, row, place, at = windows
@@ -114,16 +143,10 @@ def repeated_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows,
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
             (anchor, row, _, _), _ = find(batch.column("text"))
-            new = np.ones(len(anchor), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
-            anchor, doc = anchor[new], batch.column("doc_id").to_numpy()[row[new]]
-            order = np.lexsort((doc, anchor))
-            anchor, doc = anchor[order], doc[order]
-            first = np.ones(len(anchor), bool)
-            first[1:] = anchor[1:] != anchor[:-1]
-            at = np.flatnonzero(first)
-            last = np.append(at[1:], len(anchor)) - 1 if len(at) else at
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[at].view(np.int64)), pa.array(doc[at]), pa.array(doc[last])], ["anchor", "low", "high"])
+            order = np.lexsort((anchor, row))
+            anchor, row = anchor[order], row[order]
+            new = _changes(anchor) | _changes(row)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[row[new]])], ["anchor", "doc_id"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
@@ -143,20 +166,9 @@ def repeated_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows,
                 [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start), pa.array(n), pa.array(parts, pa.binary())], ["anchor", "doc_id", "start", "n", "content"]
             )
 
-    folder = new_work_dir(docs.sparkSession, "repeats")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    # Each batch tells an anchor once, with the smallest and largest document that has it.
-    told = texts.mapInArrow(anchors, "anchor long, low long, high long").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    shared = write_new(told.where("low < high").select("anchor"), fresh_path(folder, "shared"))
-
-    def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.chunks(batches, "text"):
-            (anchor, row, _, _), _ = find(batch.column("text"))
-            pairs = np.unique(np.stack([row.astype(np.uint64), anchor], 1), axis=0) if len(anchor) else np.zeros((0, 2), np.uint64)
-            doc = batch.column("doc_id").to_numpy()[pairs[:, 0].astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].copy().view(np.int64)), pa.array(doc)], ["anchor", "doc_id"])
-
-    lists = texts.mapInArrow(owned, "anchor long, doc_id long").join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    told = texts.mapInArrow(anchors, ANCHORS).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    lists = told.mapInArrow(_shared, ANCHORS).groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     around = texts.join(lists, "doc_id").select("doc_id", "text", "shared").mapInArrow(stretches, STRETCHES)
     met = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve(stride, width, window), REMOVED)
     return met.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("passages"))
