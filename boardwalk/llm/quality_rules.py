@@ -85,10 +85,10 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
     """The log-likelihood ratio of every bucket as one constant array.
 
     ``trusted`` lists the ``doc_id`` of target documents.  Without any, all
-    ratios are zero.
+    ratios are zero.  It grows with the corpus, so it is never broadcast.
     """
     target = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    grams = _split(docs).select("doc_id", _grams(F.col("words")).alias("grams")).join(target, "doc_id", "left")
+    grams = _split(docs).select("doc_id", _grams(F.col("words")).alias("grams")).join(target.hint("merge"), "doc_id", "left")
     each = grams.select("trusted", F.explode("grams").alias("gram")).groupBy("gram")
     counts = {r.gram: (r.target, r.raw) for r in each.agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()}
     target_size, raw_size = (sum(c[k] for c in counts.values()) for k in (0, 1))
