@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk import schemas
-from boardwalk.plans.storage import write_new
+from boardwalk.plans.storage import fresh_path, write_new
 
 VECTOR_COLUMNS = ["job_key", "embedding_run_id", "model_name", "embedding", "created_at"]
 
@@ -60,8 +60,7 @@ def upsert_run(spark: SparkSession, folder: str, batch: DataFrame, run_id: str,
     """
     table = read_vector_table(spark, folder)
     merged = merge_run_vectors(table, batch, run_id, model_name, created_at)
-    staged = write_new(merged, os.path.join(os.path.dirname(folder.rstrip("/")),
-                                            f"staged-{os.path.basename(folder.rstrip('/'))}-{run_id}"))
+    staged = write_new(merged, fresh_path(os.path.dirname(folder.rstrip("/")), f"staged-{run_id}"))
     (staged.select(*VECTOR_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("embedding_run_id").parquet(folder))
     return read_vector_table(spark, folder)
@@ -73,8 +72,11 @@ def register_embedding_run(spark: SparkSession, runs: DataFrame, vectors: DataFr
     """Write a run's vectors, then its run row; returns (run table, rejected vectors).
 
     Vectors whose width is not ``dim`` are rejected.  The row is added only
-    when at least one vector was written and the id is not registered yet.
+    when at least one vector was written.  An id that is registered already
+    changes nothing, and no vector is written for it.
     """
+    if runs.where(F.col("embedding_run_id") == F.lit(run_id)).limit(1).count():
+        return write_new(runs, runs_dir), 0
     staged = vectors.select(
         "job_key", F.lit(run_id).alias("embedding_run_id"), F.lit(model_name).alias("model_name"), "embedding",
         F.lit(created_at).cast("timestamp").alias("created_at"),
@@ -85,6 +87,5 @@ def register_embedding_run(spark: SparkSession, runs: DataFrame, vectors: DataFr
     written = write_new(staged.where("fits").drop("fits"), vectors_dir, partition_by=["embedding_run_id"])
     row = spark.createDataFrame([(run_id, model_name, dim, created_at)],
                                 "embedding_run_id string, model_name string, dim int, created_at timestamp")
-    known = runs.where(F.col("embedding_run_id") == F.lit(run_id)).limit(1).count() > 0
-    out = runs if (known or accepted == 0 or written.limit(1).count() == 0) else runs.unionByName(row)
+    out = runs if (accepted == 0 or written.limit(1).count() == 0) else runs.unionByName(row)
     return write_new(out, runs_dir), rejected
