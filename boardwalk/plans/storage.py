@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -30,9 +31,14 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def exists(df_spark, path: str) -> bool:
-    """Whether a parquet folder with a completed write exists at ``path``."""
+    """Whether a parquet folder with a completed write exists at ``path``.
+
+    Only a missing or empty folder counts as absent; other errors are raised.
+    """
     try:
         df_spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
