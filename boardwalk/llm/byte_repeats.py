@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.llm import words as W
-from boardwalk.llm.repeats import Windows, covered, repeated_passages
+from boardwalk.llm.repeats import Windows, covered, with_passages
 from boardwalk.sources.tables import table_path
 
 WINDOW = 50
@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
             raw, offsets = W.utf8(batch.column("text"))
-            gone = covered(batch.column("passages"), offsets)
+            gone = covered(batch, offsets)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             edges = offsets[:-1][offsets[:-1] < len(raw)]
@@ -66,9 +66,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
             columns = [batch.column("doc_id"), *map(pa.array, (np.diff(offsets), removed, spans)), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = repeated_passages(docs, find_windows, WINDOW, stride=1, width=WINDOW)
-    joined = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(found, "doc_id", "left")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = with_passages(docs, find_windows, WINDOW, stride=1, width=WINDOW)
+    return found.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:

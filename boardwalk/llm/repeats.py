@@ -13,14 +13,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwalk.llm import words as W
 
 ANCHORS = "anchor long, doc_id long"
-STRETCHES = "anchor long, doc_id long, start long, n long, content binary"
-REMOVED = "doc_id long, begin long, end long"
+STRETCHES = "anchor long, doc_id long, version int, start int, n int, content binary"
+REMOVED = "doc_id long, version int, begin int, end int"
 # Content that is put in suffix order together.
 SORTED_BYTES = 4 << 20
 
@@ -97,7 +99,7 @@ def _earlier(content: np.ndarray, starts: np.ndarray, docs: np.ndarray, width: i
 
 def _resolve(stride: int, width: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def passages(table: pa.Table) -> pa.RecordBatch:
-        docs, start, n = (table.column(c).to_numpy() for c in ("doc_id", "start", "n"))
+        docs, version, start, n = (table.column(c).to_numpy() for c in ("doc_id", "version", "start", "n"))
         raw = table.column("content").combine_chunks().cast(pa.large_binary())
         offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
         content = np.frombuffer(raw.buffers()[2], np.uint8) if raw.buffers()[2] else np.zeros(0, np.uint8)
@@ -110,10 +112,11 @@ def _resolve(stride: int, width: int, window: int) -> Callable[[Iterator[pa.Reco
         new = np.ones(len(found), bool)
         new[1:] = (np.diff(row) != 0) | (np.diff(inside) != 1)
         first, last = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)) if len(new) else np.zeros(0, np.int64)
-        doc = np.concatenate([docs[row[first]], docs[settled]])
+        doc, version = (np.concatenate([x[row[first]], x[settled]]) for x in (docs, version))
         begin = np.concatenate([start[row[first]] + inside[first], start[settled]])
         end = np.concatenate([start[row[last]] + inside[last], start[settled] + n[settled] - 1]) + window
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(begin), pa.array(end)], ["doc_id", "begin", "end"])
+        columns = [pa.array(doc), pa.array(version), *(pa.array(x.astype(np.int32)) for x in (begin, end))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "begin", "end"])
 
     def resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -133,11 +136,19 @@ def _resolve(stride: int, width: int, window: int) -> Callable[[Iterator[pa.Reco
     return resolved
 
 
-def repeated_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.ndarray]], window: int, stride: int, width: int) -> DataFrame:
-    """``doc_id`` and ``passages`` (begin, end) that repeat windows of earlier documents.
+def _versions(column: pa.Array) -> np.ndarray:
+    """A number for every text, to tell apart different texts stored under one id."""
+    raw, offsets = W.utf8(column)
+    hashes = (xxhash.xxh32_intdigest(raw[a:b].data) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()))
+    return np.fromiter(hashes, np.uint32, len(column)).view(np.int32)
+
+
+def with_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.ndarray]], window: int, stride: int, width: int) -> DataFrame:
+    """``doc_id``, ``text`` and the ``passages`` that repeat windows of earlier documents.
 
     ``find`` gives the windows of a text column and the bytes that hold their
     content.  Rows with a null id take no part; rows with one id are one document.
+    Texts are shuffled once, by id: both joins below use the same exchange.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +160,7 @@ def repeated_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows,
             yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[row[new]])], ["anchor", "doc_id"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.chunks(batches, "text"):
+        for batch in W.chunks((b.filter(b.column("shared").is_valid()) for b in batches), "text"):
             windows, content = find(batch.column("text"))
             shared = np.unique(batch.column("shared").flatten().to_numpy())
             anchor, row, start, n, begin, end = _stretches(windows, stride, width)
@@ -162,23 +173,26 @@ def repeated_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows,
                 first[part] = min(first.get(part, d), d)
             # A copy of a whole stretch within this batch needs no further proof.
             parts = [part if first[part] == d else None for part, d in zip(parts, doc.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start), pa.array(n), pa.array(parts, pa.binary())], ["anchor", "doc_id", "start", "n", "content"]
-            )
+            columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(_versions(batch.column("text"))[row])]
+            columns += [pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "version", "start", "n", "content"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    told = texts.mapInArrow(anchors, ANCHORS).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    told = texts.where("doc_id is not null").mapInArrow(anchors, ANCHORS).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     lists = told.mapInArrow(_shared, ANCHORS).groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    around = texts.join(lists, "doc_id").select("doc_id", "text", "shared").mapInArrow(stretches, STRETCHES)
+    around = texts.join(lists, "doc_id", "left").mapInArrow(stretches, STRETCHES)
     met = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve(stride, width, window), REMOVED)
-    return met.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("passages"))
+    found = met.groupBy("doc_id").agg(F.collect_set(F.struct("version", "begin", "end")).alias("passages"))
+    return texts.join(found, "doc_id", "left")
 
 
-def covered(passages: pa.Array, bounds: np.ndarray) -> np.ndarray:
+def covered(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     """Which units lie in a passage of their row; ``bounds`` tells where rows begin."""
-    steps = np.zeros(int(bounds[-1]) + 1, np.int64)
-    for row, own in enumerate(passages):
-        for passage in own.as_py() or ():
-            steps[bounds[row] + passage["begin"]] += 1
-            steps[bounds[row] + passage["end"]] -= 1
+    passages = batch.column("passages")
+    row = pc.list_parent_indices(passages).to_numpy()
+    version, begin, end = (x.to_numpy() for x in passages.flatten().flatten())
+    own = version == _versions(batch.column("text"))[row]
+    row, begin, end = row[own], begin[own], end[own]
+    units = int(bounds[-1]) + 1
+    steps = np.bincount(bounds[row] + begin, minlength=units) - np.bincount(bounds[row] + end, minlength=units)
     return np.cumsum(steps[:-1]) > 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.llm import words as W
-from boardwalk.llm.repeats import Windows, covered, repeated_passages
+from boardwalk.llm.repeats import Windows, covered, with_passages
 from boardwalk.sources.tables import table_path
 
 WINDOW = 13
@@ -26,6 +26,8 @@ ROUNDS = 2
 # So many words at either end of a window may be named by what lies outside it:
 # one symbol a round, each up to twice as long as before.
 MARGIN = 2**ROUNDS - 1
+# Words that name an anchor: its first one and those before or after it.
+NEAR = WINDOW // 2 + 1
 NOTHING = np.uint64(2**64 - 1)
 
 
@@ -42,7 +44,12 @@ def recompress(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: n
 
 
 def find_windows(column: pa.Array) -> tuple[Windows, np.ndarray]:
-    """All windows of words, anchored at the longest symbol inside, of equals the one with the smallest name."""
+    """All windows of words, anchored at the longest symbol inside.
+
+    Of equally long symbols the one with the smallest name counts, and of its
+    copies the first.  The anchor's name takes in the words on that side of the
+    symbol where the window has more of them, as short symbols are common.
+    """
     words = W.find_words(column)
     hashes, row = W.hash_words(words), words.rows()
     n = max(len(hashes) - WINDOW + 1, 0)
@@ -50,16 +57,18 @@ def find_windows(column: pa.Array) -> tuple[Windows, np.ndarray]:
     for _ in range(ROUNDS):
         symbols, starts, ends, rows = recompress(symbols, starts, ends, rows)
     length = ends - starts
-    name, size = np.full(len(hashes), NOTHING), np.full(len(hashes), WINDOW)
-    name[starts] = (symbols >> np.uint64(3)) | ((2**ROUNDS - length).astype(np.uint64) << np.uint64(61))
+    rank, size = np.full(len(hashes), NOTHING), np.full(len(hashes), WINDOW)
+    rank[starts] = (2**ROUNDS - length).astype(np.uint64) << np.uint64(61) | symbols >> np.uint64(35) << np.uint64(32) | starts.astype(np.uint64)
     size[starts] = length
-    anchor = np.full(n, NOTHING)
+    best = np.full(n, NOTHING)
     for k in range(MARGIN, WINDOW - MARGIN):
         inside = size[k : k + n] <= WINDOW - MARGIN - k
-        np.minimum(anchor, np.where(inside, name[k : k + n], NOTHING), out=anchor)
+        np.minimum(best, np.where(inside, rank[k : k + n], NOTHING), out=best)
     whole = np.flatnonzero(row[:n] == row[WINDOW - 1 :][:n])
+    at = (best[whole] & np.uint64(2**32 - 1)).astype(np.int64)
+    anchor = W.hash_runs(hashes, NEAR)[np.where(at - whole <= WINDOW - NEAR, at, at - NEAR + 1)]
     windows = W.hash_runs(hashes, WINDOW)
-    return (anchor[whole], row[whole], whole - words.bounds[row[whole]], whole), windows.view(np.uint8)
+    return (anchor, row[whole], whole - words.bounds[row[whole]], whole), windows.view(np.uint8)
 
 
 def remove_repeated_words(docs: DataFrame) -> DataFrame:
@@ -72,7 +81,7 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
             words = W.single_spaced(W.find_words(batch.column("text")))
-            gone = covered(batch.column("passages"), words.bounds)
+            gone = covered(batch, words.bounds)
             raw, kept = words.raw.tobytes(), []
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.bounds])
             for row, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
@@ -85,9 +94,8 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(words.counts), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    found = repeated_passages(docs, find_windows, WINDOW, stride=8, width=8)
-    joined = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(found, "doc_id", "left")
-    return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    found = with_passages(docs, find_windows, WINDOW, stride=8, width=8)
+    return found.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def deduplicated_words(spark: SparkSession, folder: str) -> DataFrame:

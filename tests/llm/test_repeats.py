@@ -64,3 +64,10 @@ def test_null_ids_and_no_rows(spark):
     assert sorted(r.n_removed for r in remove_repeated_words(odd).collect()) == [0, 0, 0, 0, 60]
     assert sorted(r.n_removed for r in remove_repeated_bytes(odd).collect()) == [0, 0, 0, 0, 280]
     assert remove_repeated_words(odd.limit(0)).count() == remove_repeated_bytes(odd.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    passage, other = "one two three " * 20, "four five six seven " * 3
+    odd = spark.createDataFrame([(1, passage), (2, other), (2, other + passage), (2, None), (3, other)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_words(odd).collect()) == [(1, 60, 0), (2, 0, 0), (2, 12, 0), (2, 72, 60), (3, 12, 0)]
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in remove_repeated_bytes(odd).collect()) == [(1, 280, 0), (2, 0, 0), (2, 60, 0), (2, 340, 281), (3, 60, 60)]
