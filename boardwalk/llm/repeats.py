@@ -26,6 +26,11 @@ REMOVED = "doc_id long, version int, begin int, end int"
 # Content that is put in suffix order together.
 SORTED_BYTES = 4 << 20
 
+# Stretches that a task remembers, to send equal ones only once.
+REMEMBERED_BYTES = 32 << 20
+# Anchors only select what is compared, so 48 bits do; zeros at the end compress well.
+ANCHOR_BITS = np.uint64(2**64 - 2**16)
+
 # For the texts of a batch: each window's anchor, the row and place of each
 # window, and the content of all windows, ``stride`` bytes apart.
 Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -154,25 +159,34 @@ def with_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
             (anchor, row, _, _), _ = find(batch.column("text"))
+            anchor = anchor & ANCHOR_BITS
             order = np.lexsort((anchor, row))
             anchor, row = anchor[order], row[order]
             new = _changes(anchor) | _changes(row)
             yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[row[new]])], ["anchor", "doc_id"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict[bytes, int] = {}
+        remembered = 0
         for batch in W.chunks((b.filter(b.column("shared").is_valid()) for b in batches), "text"):
-            windows, content = find(batch.column("text"))
+            (anchor, *where), content = find(batch.column("text"))
             shared = np.unique(batch.column("shared").flatten().to_numpy())
-            anchor, row, start, n, begin, end = _stretches(windows, stride, width)
+            anchor, row, start, n, begin, end = _stretches((anchor & ANCHOR_BITS, *where), stride, width)
             kept = np.isin(anchor.view(np.int64), shared)
             anchor, row, start, n, begin, end = (x[kept] for x in (anchor, row, start, n, begin, end))
             doc, raw = batch.column("doc_id").to_numpy()[row], content.tobytes()
-            parts = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-            first: dict[bytes, int] = {}
-            for part, d in zip(parts, doc.tolist()):
-                first[part] = min(first.get(part, d), d)
-            # A copy of a whole stretch within this batch needs no further proof.
-            parts = [part if first[part] == d else None for part, d in zip(parts, doc.tolist())]
+            parts: list[bytes | None] = []
+            for a, b, d in zip(begin.tolist(), end.tolist(), doc.tolist()):
+                part = raw[a:b]
+                if first.get(part, d) < d:
+                    # A copy of a whole earlier stretch needs no further proof.
+                    parts.append(None)
+                    continue
+                parts.append(part)
+                first[part] = d
+                remembered += b - a
+            if remembered > REMEMBERED_BYTES:
+                first, remembered = {}, 0
             columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(_versions(batch.column("text"))[row])]
             columns += [pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(parts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "version", "start", "n", "content"])
