@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from boardwalk.llm import words as W
 
-ANCHORS = "anchor long, doc_id long"
+KEYS = "anchor long, more long, doc_id long"
+SHARED = "anchor long, doc_id long"
 STRETCHES = "anchor long, doc_id long, version int, start int, n int, content binary"
 REMOVED = "doc_id long, version int, begin int, end int"
 # Content that is put in suffix order together.
@@ -30,6 +31,8 @@ SORTED_BYTES = 4 << 20
 REMEMBERED_BYTES = 32 << 20
 # Anchors only select what is compared, so 48 bits do; zeros at the end compress well.
 ANCHOR_BITS = np.uint64(2**64 - 2**16)
+# Stretches in a block, on average.
+BLOCK = 8
 
 # For the texts of a batch: each window's anchor, the row and place of each
 # window, and the content of all windows, ``stride`` bytes apart.
@@ -44,26 +47,51 @@ def _changes(values: np.ndarray) -> np.ndarray:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor and document, those whose anchor has several documents.
+    """Of sorted keys, the anchors with several documents and the blocks that an earlier document has.
 
-    The last row waits for the next batch, so no anchor's rows are held together.
+    Only the first document of the last key is carried on, so no key's rows are held together.
     """
-    before = (None, None, True)  # anchor, document, whether it has been told
+    last, lead, waiting = None, 0, False  # waiting: the first document's own row was not given yet
     for batch in batches:
-        anchor, doc = (batch.column(c).to_numpy() for c in ("anchor", "doc_id"))
+        anchor, more, doc = (batch.column(c).to_numpy() for c in ("anchor", "more", "doc_id"))
         if not len(anchor):
             continue
-        if before[0] is not None and not before[2]:
-            anchor, doc = np.append(before[0], anchor), np.append(before[1], doc)
-        same = ~_changes(anchor)
-        other = same & _changes(doc)
-        first = np.flatnonzero(~same)
-        many = np.add.reduceat(other, first) > 0
-        told = many[np.cumsum(~same) - 1]
-        if before[2] and before[0] == anchor[0]:
-            told[: first[1] if len(first) > 1 else len(told)] = True
-        before = (anchor[-1], doc[-1], bool(told[-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(anchor[told]), pa.array(doc[told])], ["anchor", "doc_id"])
+        first = np.flatnonzero(_changes(anchor) | _changes(more))
+        leads, again = doc[first], last == (anchor[0], more[0])
+        if again:
+            leads[0] = lead
+        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(anchor))))
+        other = doc != leads[group]
+        many = np.logical_or.reduceat(other, first)
+        late = again and waiting and many[0] and not anchor[0] & 1
+        many[0] |= again and not waiting
+        told = np.where(anchor & 1 == 1, other, many[group])
+        last, lead, waiting = (anchor[-1], more[-1]), leads[-1], not many[-1]
+        keys, docs = np.append(anchor[told], anchor[:late]), np.append(doc[told], leads[:late])
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], ["anchor", "doc_id"])
+
+
+def _blocks(stretches: tuple[np.ndarray, ...], raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join some neighbouring stretches to blocks: the first stretch of each, and 127 bits of its content's hash.
+
+    Content alone tells where blocks begin, so long copies have the same ones.
+    """
+    anchor, row, _, _, begin, end = stretches
+    first = np.flatnonzero(_changes(row) | ((anchor >> np.uint64(16)) % np.uint64(BLOCK) == 0)) if len(row) else np.zeros(0, np.int64)
+    last = np.append(first[1:], len(row))[: len(first)] - 1
+    digests = b"".join(xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(begin[first].tolist(), end[last].tolist()))
+    hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return first, hashes[:, 0] | 1, hashes[:, 1]
+
+
+def _listed(lists: pa.Array, row: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key is in the list of its own row."""
+    known, code = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    if not len(known):
+        return np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    own = pc.list_parent_indices(lists).to_numpy() * len(known) + code
+    return (known[at] == keys) & np.isin(row * len(known) + at, own)
 
 
 def _stretches(windows: Windows, stride: int, width: int) -> tuple[np.ndarray, ...]:
@@ -156,25 +184,36 @@ def with_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.
     Texts are shuffled once, by id: both joins below use the same exchange.
     """
 
+    def located(batch: pa.RecordBatch) -> tuple[tuple[np.ndarray, ...], bytes]:
+        (anchor, *where), content = find(batch.column("text"))
+        return _stretches((anchor & ANCHOR_BITS, *where), stride, width), content.tobytes()
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches, "text"):
-            (anchor, row, _, _), _ = find(batch.column("text"))
-            anchor = anchor & ANCHOR_BITS
+            found, raw = located(batch)
+            first, block, more = _blocks(found, raw)
+            anchor, row = found[0].view(np.int64), found[1]
             order = np.lexsort((anchor, row))
             anchor, row = anchor[order], row[order]
             new = _changes(anchor) | _changes(row)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[row[new]])], ["anchor", "doc_id"])
+            keys = np.append(anchor[new], block), np.append(np.zeros(new.sum(), np.int64), more)
+            doc = batch.column("doc_id").to_numpy()[np.append(row[new], found[1][first])]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, keys), pa.array(doc)], ["anchor", "more", "doc_id"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, int] = {}
         remembered = 0
         for batch in W.chunks((b.filter(b.column("shared").is_valid()) for b in batches), "text"):
-            (anchor, *where), content = find(batch.column("text"))
-            shared = np.unique(batch.column("shared").flatten().to_numpy())
-            anchor, row, start, n, begin, end = _stretches((anchor & ANCHOR_BITS, *where), stride, width)
-            kept = np.isin(anchor.view(np.int64), shared)
-            anchor, row, start, n, begin, end = (x[kept] for x in (anchor, row, start, n, begin, end))
-            doc, raw = batch.column("doc_id").to_numpy()[row], content.tobytes()
+            found, raw = located(batch)
+            first_of, block, _ = _blocks(found, raw)
+            anchor, row, start, n, begin, end = found
+            size = np.diff(np.append(first_of, len(row)))
+            repeated = _listed(batch.column("shared"), found[1][first_of], block)
+            kept = _listed(batch.column("shared"), row, anchor.view(np.int64)) & ~np.repeat(repeated, size)
+            whole = first_of[repeated]
+            windows = np.add.reduceat(n, first_of)[repeated] if len(n) else n
+            anchor, row, start, n, begin, end = (x[kept] for x in found)
+            doc = batch.column("doc_id").to_numpy()[row]
             parts: list[bytes | None] = []
             for a, b, d in zip(begin.tolist(), end.tolist(), doc.tolist()):
                 part = raw[a:b]
@@ -187,13 +226,17 @@ def with_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.
                 remembered += b - a
             if remembered > REMEMBERED_BYTES:
                 first, remembered = {}, 0
+            # Nor does a block that an earlier document has: one row tells of all its windows.
+            parts += [None] * len(whole)
+            anchor, row, start = (np.append(x, y[whole]) for x, y in zip((anchor, row, start), found))
+            n, doc = np.append(n, windows), batch.column("doc_id").to_numpy()[row]
             columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(_versions(batch.column("text"))[row])]
             columns += [pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(parts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "version", "start", "n", "content"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    told = texts.where("doc_id is not null").mapInArrow(anchors, ANCHORS).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    lists = told.mapInArrow(_shared, ANCHORS).groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    told = texts.where("doc_id is not null").mapInArrow(anchors, KEYS).repartition("anchor").sortWithinPartitions("anchor", "more", "doc_id")
+    lists = told.mapInArrow(_shared, SHARED).groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     around = texts.join(lists, "doc_id", "left").mapInArrow(stretches, STRETCHES)
     met = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve(stride, width, window), REMOVED)
     found = met.groupBy("doc_id").agg(F.collect_set(F.struct("version", "begin", "end")).alias("passages"))
