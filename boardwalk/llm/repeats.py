@@ -63,7 +63,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(anchor))))
         other = doc != leads[group]
         many = np.logical_or.reduceat(other, first)
-        late = again and waiting and many[0] and not anchor[0] & 1
+        late = int(again and waiting and many[0] and not anchor[0] & 1)
         many[0] |= again and not waiting
         told = np.where(anchor & 1 == 1, other, many[group])
         last, lead, waiting = (anchor[-1], more[-1]), leads[-1], not many[-1]

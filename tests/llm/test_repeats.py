@@ -1,9 +1,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from boardwalk.llm.byte_repeats import remove_repeated_bytes
+from boardwalk.llm.repeats import _shared
 from boardwalk.llm.word_repeats import remove_repeated_words
 
 
@@ -71,3 +73,16 @@ def test_different_texts_under_one_id(spark):
     odd = spark.createDataFrame([(1, passage), (2, other), (2, other + passage), (2, None), (3, other)], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_words(odd).collect()) == [(1, 60, 0), (2, 0, 0), (2, 12, 0), (2, 72, 60), (3, 12, 0)]
     assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in remove_repeated_bytes(odd).collect()) == [(1, 280, 0), (2, 0, 0), (2, 60, 0), (2, 340, 281), (3, 60, 60)]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 500])
+def test_keys_that_span_batches(size):
+    rng = random.Random(size)
+    rows = sorted((key, rng.randrange(2) if key % 2 else 0, rng.randrange(4)) for key in (rng.randrange(90) for _ in range(300)))
+    docs = {}
+    for key, more, doc in rows:
+        docs.setdefault((key, more), set()).add(doc)
+    expected = {(key, d) for (key, _), own in docs.items() for d in own if (d > min(own) if key % 2 else len(own) > 1)}
+    table = pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], ["anchor", "more", "doc_id"])
+    found = _shared(iter(table.to_batches(max_chunksize=size)))
+    assert {(r["anchor"], r["doc_id"]) for b in found for r in b.to_pylist()} == expected
