@@ -130,13 +130,24 @@ def _earlier(content: np.ndarray, starts: np.ndarray, docs: np.ndarray, width: i
     return out
 
 
+def _has_earlier_copy(stretches: pa.Array, docs: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the same whole stretch, which then needs no sorting."""
+    code = stretches.dictionary_encode().indices.fill_null(0).to_numpy()
+    smallest = np.full(len(docs) + 1, np.iinfo(np.int64).max)
+    there = stretches.is_valid().to_numpy(False)
+    np.minimum.at(smallest, code[there], docs[there])
+    return there & (smallest[code] < docs)
+
+
 def _resolve(stride: int, width: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def passages(table: pa.Table) -> pa.RecordBatch:
         docs, version, start, n = (table.column(c).to_numpy() for c in ("doc_id", "version", "start", "n"))
-        raw = table.column("content").combine_chunks().cast(pa.large_binary())
+        stretches = table.column("content").combine_chunks()
+        raw = stretches.cast(pa.large_binary())
         offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
         content = np.frombuffer(raw.buffers()[2], np.uint8) if raw.buffers()[2] else np.zeros(0, np.uint8)
-        settled = table.column("content").is_null().to_numpy()
+        settled = stretches.is_null().to_numpy(False)
+        settled |= _has_earlier_copy(stretches, docs)
         count = np.where(settled, 0, n)
         row = np.repeat(np.arange(len(n)), count)
         inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
