@@ -1,24 +1,10 @@
-"""Shared helpers: size-checked broadcast, ordering helpers, run order."""
+"""The order of ingest runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join broadcasts after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count is one cheap job over a small table; beyond the limit the join
-    stays a shuffle join that adaptive execution may still convert.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def run_order(responses: DataFrame) -> DataFrame:
     """Runs ordered by their earliest fetch: ``run_id, run_start, run_seq`` (1-based).
 

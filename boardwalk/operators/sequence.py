@@ -1,124 +1,35 @@
-"""Ordered per-key operations ("the element before this one") that tolerate hot keys.
-
-A window partitioned by key sends every row of a key to one task, so one
-hot key (say a third of all rows) becomes one huge task.  ``previous_value``
-instead range-partitions on (key, order): a hot key is cut into many
-partitions.  Each partition finds its rows' predecessors locally, and the
-only missing link, the predecessor of a partition's first row, is the last
-row of the nearest non-empty partition before it, taken from a table with
-one row per partition.
-"""
+"""Ordered operations that tolerate hot keys: the element before this one, and a global rank."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from boardwalk.session import ship_with_tasks, shared_root
-
-ship_with_tasks(__name__)
-
-
-def _local_previous(key: str, value: str, out: str):
-    """mapInPandas body: predecessor within the partition, plus head/tail markers."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry_key, carry_value, started = None, None, False
-        pending = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key]
-            vals = pdf[value]
-            prev_keys = keys.shift(1)
-            prev_vals = vals.shift(1)
-            if started:
-                prev_keys.iloc[0] = carry_key
-                prev_vals.iloc[0] = carry_value
-            same = (keys == prev_keys).to_numpy(dtype=bool)
-            if not started:
-                same[0] = False
-            pdf = pdf.assign(**{
-                out: prev_vals.where(same, None),
-                "_first_local": ~same,
-                "_pid": np.int32(pid),
-                "_head": False,
-                "_tail": False,
-            })
-            if not started:
-                pdf.iloc[0, pdf.columns.get_loc("_head")] = True
-                started = True
-            carry_key, carry_value = keys.iloc[-1], vals.iloc[-1]
-            if pending is not None:
-                yield pending
-            pending = pdf
-        if pending is not None:
-            pending.iloc[-1, pending.columns.get_loc("_tail")] = True
-            yield pending
-
-    return run
 
-
-# Largest key group (rows) that one window task handles; hotter keys take the range path.
-HOT_KEY_ROWS = 500_000
+from boardwalk.session import shared_root
 
 
 def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                   first_marker: str | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   first_marker: str | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``key`` by ``order``.
 
     ``first_marker`` optionally names a boolean column that marks each key's
-    first row.  Rows must be unique by (key, order).  One narrow aggregation
-    measures the largest key group: up to ``hot_key_rows`` a window per key
-    is cheapest; beyond it the range-partitioned method splits the hot key.
-    The input is checkpointed first, so its upstream runs once.
+    first row.  Rows must be unique by (key, order).  All but the last column
+    of ``order`` name a group, such as a landed response.  Rows first look
+    back inside their group; only the first row of a group looks at the group
+    before it.  So no task sorts all rows of a key, only one row per group.
     """
-    # Materialise the (narrow) input once: the size check and the ordering
-    # both read it, and its upstream (parsing landed bodies) is costly.
-    shared_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if biggest <= hot_key_rows:
-        return previous_value_by_window(df, key, order, value, out, first_marker)
-    return previous_value_by_range(df, key, order, value, out, first_marker)
-
-
-def previous_value_by_range(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                            first_marker: str | None = None) -> DataFrame:
-    """``previous_value`` over range partitions of (key, order), for hot keys."""
-    spark = df.sparkSession
-    shared_root(spark)
-    value_type = df.schema[value].dataType
-    schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(out, value_type), T.StructField("_first_local", T.BooleanType()),
-        T.StructField("_pid", T.IntegerType()), T.StructField("_head", T.BooleanType()),
-        T.StructField("_tail", T.BooleanType())])
-    ranged = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    local = ranged.mapInPandas(_local_previous(key, value, out), schema).checkpoint(eager=True)
-
-    tails = sorted((r["_pid"], r[key], r[value])
-                   for r in local.where("_tail").select("_pid", key, value).collect())
-    fixes, last = [], None
-    for pid, k, v in tails:
-        if last is not None:
-            fixes.append((pid, last[0], last[1]))
-        last = (k, v)
-    fix_schema = T.StructType([T.StructField("_pid", T.IntegerType()),
-                               T.StructField("_fix_key", df.schema[key].dataType),
-                               T.StructField("_fix_value", value_type)])
-    fix = spark.createDataFrame(fixes, fix_schema)
-    joined = local.join(F.broadcast(fix), "_pid", "left")
-    continues = F.col("_head") & F.coalesce(F.col(key) == F.col("_fix_key"), F.lit(False))
-    cols = [c for c in df.columns]
-    result = [*cols, F.when(continues, F.col("_fix_value")).otherwise(F.col(out)).alias(out)]
-    if first_marker:
-        result.append((F.col("_first_local") & ~continues).alias(first_marker))
-    return joined.select(*result)
+    *group, place = order
+    inside = Window.partitionBy(key, *group).orderBy(place)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = df.select("*", F.lag(value).over(inside).alias(out), F.row_number().over(inside).alias("_place"),
+                     F.last(value).over(whole).alias("_last"))
+    groups = Window.partitionBy(key).orderBy(*group)
+    marker = [first_marker] if first_marker else []
+    leads = rows.where("_place = 1").select(
+        *df.columns, F.lag("_last").over(groups).alias(out),
+        *[(F.row_number().over(groups) == 1).alias(m) for m in marker])
+    others = rows.where("_place > 1").select(*df.columns, out, *[F.lit(False).alias(m) for m in marker])
+    return leads.unionByName(others)
 
 
 def global_rank(df: DataFrame, order: list, out: str = "rank") -> DataFrame:
@@ -144,13 +55,3 @@ def global_rank(df: DataFrame, order: list, out: str = "rank") -> DataFrame:
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return tagged.join(F.broadcast(off), "_pid").select(
         "*", (F.col("_offset") + local + 1).cast("int").alias(out)).drop("_pid", "_mid", "_offset")
-
-
-def previous_value_by_window(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                             first_marker: str | None = None) -> DataFrame:
-    """``previous_value`` with one window per key (one task holds a whole key)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    cols = [F.lag(value).over(w).alias(out)]
-    if first_marker:
-        cols.append((F.row_number().over(w) == 1).alias(first_marker))
-    return df.select("*", *cols)

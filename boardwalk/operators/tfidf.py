@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwalk.functions.terms import terms
-from boardwalk.operators.common import small_side
 
 MIN_DF = 2
 MAX_FEATURES = 60_000
@@ -107,7 +106,7 @@ def query_vectors(index: TfidfIndex, queries: DataFrame, stop_words: Sequence[st
 
 def scores(index: TfidfIndex, qvec: DataFrame, qid: str = "query_id") -> DataFrame:
     """Cosine of every (query, document) pair sharing at least one term."""
-    q = small_side(qvec.select(qid, "term", F.col("weight").alias("qw")))
+    q = qvec.select(qid, "term", F.col("weight").alias("qw"))
     joined = index.weights.select(index.id_col, "term", "weight").join(q, "term")
     return joined.groupBy(qid, index.id_col).agg(F.sum(F.col("weight") * F.col("qw")).alias("score"))
 
@@ -134,7 +133,7 @@ def top_k(scored: DataFrame, queries: DataFrame, id_col: str, qid: str = "query_
                 qid, id_col, F.lit(0.0).alias("score"))
             local = local.select(qid, id_col, "score").unionByName(pads).groupBy(qid, id_col).agg(
                 F.max("score").alias("score"))
-    ranked = local.join(small_side(ks), qid).select(
+    ranked = local.join(ks, qid).select(
         qid, id_col, "score", "k", F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= F.col("k")).select(qid, F.col("rank").cast("int"), id_col, "score")
 

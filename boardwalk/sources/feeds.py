@@ -35,9 +35,12 @@ def board_registry(boards: DataFrame) -> DataFrame:
     )
 
 
-def _json_object_body(body: Column) -> Column:
-    """The body parsed as a variant when it is a JSON object, else null."""
-    return F.when(body.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(body))
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _if_object(body: Column, schema: str) -> Column:
+    """The body read by ``schema`` when it is a JSON object, else null."""
+    return F.when(body.rlike(r"^[ \t\n\r]*\{"), F.from_json(body, schema, JSON_OPTIONS))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -47,23 +50,25 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     null), ``bad_pos`` (0-based index of the first malformed posting, else
     null), ``n_kept``, ``failed``, ``error_text`` and ``jobs`` (array<variant>,
     cut before the first malformed posting).
+
+    Every posting becomes a variant of its own, as one variant holds at most
+    128 MiB and a large board's body may exceed that.
     """
     ok_status = F.col("status").between(200, 299)
-    doc = F.when(ok_status, _json_object_body(F.col("body")))
-    parsed = responses.select(*RESPONSE_KEYS, "body", doc.alias("doc"))
-    jobs_present = payload.sub(F.col("doc"), "$.jobs").isNotNull()
-    jobs = F.try_variant_get(F.col("doc"), "$.jobs", "array<variant>")
+    listed = F.when(ok_status, _if_object(F.col("body"), "jobs array<variant>")["jobs"])
+    parsed = responses.select(*RESPONSE_KEYS, "body", listed.alias("all_jobs"))
+    jobs = F.col("all_jobs")
+    # Only a body without a list is read again, to tell why it has none.
+    names = F.when(ok_status & jobs.isNull(), F.map_keys(_if_object(F.col("body"), "map<string,string>")))
     first_bad = F.array_position(F.transform(jobs, payload.is_malformed), True)
     step = parsed.select(
-        *RESPONSE_KEYS, "body", "doc",
-        jobs_present.alias("jobs_present"),
-        jobs.alias("all_jobs"),
+        *RESPONSE_KEYS, "body", "all_jobs", names.alias("names"),
         F.when(first_bad > 0, (first_bad - 1).cast("int")).alias("bad_pos"),
     )
     outcome = (
         F.when(~ok_status, F.lit(HTTP_ERROR))
-        .when(F.col("doc").isNull(), F.lit(BAD_JSON))
-        .when(~F.col("jobs_present"), F.lit(EMPTY))
+        .when(F.col("all_jobs").isNull() & F.col("names").isNull(), F.lit(BAD_JSON))
+        .when(F.col("all_jobs").isNull() & ~F.array_contains("names", "jobs"), F.lit(EMPTY))
         .when(F.col("all_jobs").isNull(), F.lit(NULL_JOBS))
         .when(F.col("bad_pos").isNotNull(), F.lit(MALFORMED))
         .otherwise(F.lit(OK))

@@ -1,8 +1,11 @@
-"""Hot-key-safe ordered operations against the one-window-per-key version."""
+"""Ordered operations that tolerate hot keys, against one window per key."""
 
 import random
 
-from boardwalk.operators.sequence import global_rank, previous_value, previous_value_by_window
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from boardwalk.operators.sequence import global_rank, previous_value
 
 
 def _rows(n_hot=6000, n_keys=300, seed=7):
@@ -15,25 +18,14 @@ def _rows(n_hot=6000, n_keys=300, seed=7):
     return rows
 
 
-def test_previous_value_matches_window_with_a_hot_key(spark):
-    from pyspark.sql import functions as F
-
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    # Keep the small range partitions apart so the hot key spans several of them.
-    spark.conf.set(key, "false")
-    try:
-        df = spark.createDataFrame(_rows(), "job_key string, seq int, h string").repartition(13)
-        got = previous_value(df, "job_key", ["seq"], "h", "prev", first_marker="first", hot_key_rows=1000)
-        want = previous_value_by_window(df, "job_key", ["seq"], "h", "prev", first_marker="first")
-        g = sorted(tuple(r) for r in got.collect())
-        w = sorted(tuple(r) for r in want.collect())
-        assert g == w
-        spread = (df.repartitionByRange("job_key", "seq").select(F.spark_partition_id().alias("p"), "job_key")
-                  .where("job_key = 'hot:None'").select("p").distinct().count())
-        assert spread > 1
-    finally:
-        spark.conf.set(key, before)
+def test_previous_value_matches_one_window_per_key(spark):
+    rows = spark.createDataFrame(_rows(), "job_key string, seq int, h string").repartition(13)
+    df = rows.select("job_key", F.expr("seq div 100").alias("response"), F.expr("seq % 100").alias("pos"), "h")
+    got = previous_value(df, "job_key", ["response", "pos"], "h", "prev", first_marker="first")
+    w = Window.partitionBy("job_key").orderBy("response", "pos")
+    want = df.select("*", F.lag("h").over(w).alias("prev"), (F.row_number().over(w) == 1).alias("first"))
+    order = ["job_key", "response", "pos"]
+    assert got.orderBy(order).collect() == want.orderBy(order).collect()
 
 
 def test_global_rank_is_dense_and_ordered(spark):
