@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk import schemas
+from boardwalk.plans.storage import exists
 
 
 def landed_responses(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -34,17 +33,18 @@ def run_to_end(stream: DataFrame, checkpoint_dir: str, handler: Callable[[DataFr
 
 
 class CommitLog:
-    """Append-only log of finished micro-batches with the folders they wrote."""
+    """Append-only log of finished micro-batches with the folders they wrote.
+
+    Each attempt at a batch writes to new folders, and only logged folders are
+    read.  What a stopped attempt wrote therefore never counts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def _read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.folder)
-        except Exception:
-            return None
+        return self.spark.read.parquet(self.folder) if exists(self.spark, self.folder) else None
 
     def done(self, batch_id: int) -> bool:
         log = self._read()
@@ -58,10 +58,12 @@ class CommitLog:
         log = self._read()
         return None if log is None else log.orderBy(F.desc("batch_id")).first()
 
-    def paths(self) -> list[str]:
+    def _column(self, name: str) -> list[str]:
         log = self._read()
-        return [] if log is None else [r.path for r in log.orderBy("batch_id").collect()]
+        return [] if log is None else [r[0] for r in log.orderBy("batch_id").select(name).collect()]
 
+    def paths(self) -> list[str]:
+        return self._column("path")
 
-def new_folder(parent: str, name: str) -> str:
-    return os.path.join(parent, f"{name}-{uuid.uuid4().hex[:12]}")
+    def values(self) -> list[str]:
+        return self._column("value")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardwalk.operators import changes, normalize
+from boardwalk.plans.storage import fresh_path, write_new
 from boardwalk.sources import feeds
-from boardwalk.streaming.common import CommitLog, distinct_landings, landed_responses, new_folder, run_to_end
+from boardwalk.streaming.common import CommitLog, distinct_landings, landed_responses, run_to_end
 
 DAY_ALLOWANCE_HOURS = 24
 
@@ -81,7 +82,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, boards: DataFrame, stor
 
     Each micro-batch quarantines its failed responses, merges its sightings
     into the previous table version and writes a new version; the commit log
-    names the current version.
+    names the current version.  ``quarantined_responses`` reads the failed ones.
     """
     registry = feeds.board_registry(boards)
     log = CommitLog(spark, os.path.join(work_dir, "commits"))
@@ -93,12 +94,13 @@ def ingest_stream(spark: SparkSession, landing_dir: str, boards: DataFrame, stor
             return
         last = log.latest()
         state = spark.read.parquet(last.path) if last is not None else _initial_state(store)
-        feeds.quarantine(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
+        failed = fresh_path(quarantine, f"batch-{batch_id:06d}")
+        write_new(feeds.quarantine(batch), failed)
         sightings = normalize.normalize_sightings(feeds.scan_sightings(batch), registry)
         latest = changes.latest_sightings(sightings)
-        path = new_folder(tables, f"batch-{batch_id:06d}")
-        _merge_stream_batch(state, latest).write.mode("errorifexists").parquet(path)
-        log.commit(batch_id, path)
+        path = fresh_path(tables, f"batch-{batch_id:06d}")
+        write_new(_merge_stream_batch(state, latest), path)
+        log.commit(batch_id, path, failed)
 
     run_to_end(distinct_landings(landed_responses(spark, landing_dir)),
                os.path.join(work_dir, "checkpoint"), handle)
@@ -107,6 +109,12 @@ def ingest_stream(spark: SparkSession, landing_dir: str, boards: DataFrame, stor
     return table.select(*changes.RAW_COLUMNS)
 
 
+def quarantined_responses(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """The failed responses of an ingest stream's finished batches, each once; null before the first batch."""
+    folders = CommitLog(spark, os.path.join(work_dir, "commits")).values()
+    return spark.read.parquet(*folders) if folders else None
+
+
 def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
                            allowance_hours: int = DAY_ALLOWANCE_HOURS) -> DataFrame:
     """Responses, failures and sightings per fetch day and slug, late landings left out.
@@ -133,27 +141,25 @@ def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
         before = F.greatest(F.max("t").over(w), F.lit(seen_max).cast("long"))
         kept = o.select("*", before.alias("max_before")).where(
             F.col("max_before").isNull() | (F.col("max_before") <= F.col("t") + allowance_us))
-        kept.select(F.to_date("fetched_at").alias("day"), "slug", "failed", "n_kept",
-                    F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(counted)
+        path = fresh_path(counted, f"batch-{batch_id:06d}")
+        write_new(kept.select(F.to_date("fetched_at").alias("day"), "slug", "failed", "n_kept"), path)
         batch_max = o.agg(F.max("t")).first()[0]
         new_max = max(v for v in (seen_max, batch_max) if v is not None) if (seen_max or batch_max) else None
         if new_max is not None:
             # A day closes once the stream has passed its end plus the allowance.
             day_end = F.unix_micros(F.col("day").cast("timestamp")) + day_us + allowance_us
-            closing = spark.read.parquet(counted).groupBy("day", "slug").agg(
+            closing = spark.read.parquet(*log.paths(), path).groupBy("day", "slug").agg(
                 F.count("*").alias("n_responses"), F.count_if("failed").alias("n_failed"),
                 F.sum("n_kept").alias("n_sightings")).where(
                 (day_end < F.lit(new_max)) & ((F.lit(seen_max).isNull()) | (day_end >= F.lit(seen_max))))
-            closing.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(emitted)
-        log.commit(batch_id, counted, None if new_max is None else str(new_max))
+            write_new(closing, fresh_path(emitted, f"batch-{batch_id:06d}"))
+        log.commit(batch_id, path, None if new_max is None else str(new_max))
 
     run_to_end(distinct_landings(landed_responses(spark, landing_dir)),
                os.path.join(work_dir, "checkpoint"), handle)
-    try:
-        rows = spark.read.parquet(counted)
-    except Exception:
+    if not log.paths():
         return spark.createDataFrame([], "day date, slug string, n_responses long, n_failed long, n_sightings long")
-    return rows.groupBy("day", "slug").agg(
+    return spark.read.parquet(*log.paths()).groupBy("day", "slug").agg(
         F.count("*").alias("n_responses"), F.count_if("failed").alias("n_failed"),
         F.sum("n_kept").cast("long").alias("n_sightings"))
 
@@ -161,9 +167,10 @@ def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
 def board_error_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Alerts for boards whose fetch failed in two consecutive runs with responses.
 
-    The per-(slug, run) outcomes seen so far are the state; each batch
-    recomputes the alerts of the slugs it touched, so late landings are
-    applied in run order and the alert set equals the batch definition.
+    The per-(slug, run) outcomes seen so far are the state.  Each batch
+    recomputes the alerts of its own slugs and, if one of its responses moves
+    the start of a run, of every slug in that run.  So late landings are applied
+    in run order and the alert set equals the batch definition.
     """
     log = CommitLog(spark, os.path.join(work_dir, "commits"))
     seen = os.path.join(work_dir, "seen")
@@ -172,10 +179,17 @@ def board_error_stream(spark: SparkSession, landing_dir: str, work_dir: str) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        o = feeds.response_outcomes(batch).select("slug", "run_id", "fetched_at", "failed")
-        o.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(seen)
-        touched = o.select("slug").distinct()
-        all_seen = spark.read.parquet(seen)
+        seen_path = fresh_path(seen, f"batch-{batch_id:06d}")
+        o = write_new(feeds.response_outcomes(batch).select("slug", "run_id", "fetched_at", "failed"), seen_path)
+        touched = o.select("slug")
+        all_seen = o
+        if log.values():
+            before = spark.read.parquet(*log.values())
+            all_seen = before.unionByName(o)
+            was = before.groupBy("run_id").agg(F.min("fetched_at").alias("was"))
+            moved = o.groupBy("run_id").agg(F.min("fetched_at").alias("now")).join(was, "run_id").where("now < was")
+            touched = touched.unionByName(before.join(moved, "run_id", "left_semi").select("slug"))
+        touched = touched.distinct()
         run_start = all_seen.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
         per = all_seen.join(touched, "slug", "left_semi").groupBy("slug", "run_id").agg(
             F.bool_or("failed").alias("failed")).join(run_start, "run_id")
@@ -187,9 +201,9 @@ def board_error_stream(spark: SparkSession, landing_dir: str, work_dir: str) ->
         if last is not None:
             kept = spark.read.parquet(last.path).join(touched, "slug", "left_anti")
             fresh = kept.unionByName(fresh)
-        path = new_folder(alerts_root, f"batch-{batch_id:06d}")
-        fresh.write.mode("errorifexists").parquet(path)
-        log.commit(batch_id, path)
+        path = fresh_path(alerts_root, f"batch-{batch_id:06d}")
+        write_new(fresh, path)
+        log.commit(batch_id, path, seen_path)
 
     run_to_end(distinct_landings(landed_responses(spark, landing_dir)),
                os.path.join(work_dir, "checkpoint"), handle)
