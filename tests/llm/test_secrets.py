@@ -28,6 +28,26 @@ def test_entropy_finds_random_strings_only():
         assert secrets.find_secrets(harmless) == []
 
 
+def test_links_and_identifiers_are_no_secrets():
+    for harmless in (
+        "https://example.com/2021/05/how-to-build-a-wooden-house.html",
+        "https://www.bbc.com/news/world-europe-56720589",
+        "https://github.com/apache/spark/blob/master/sql/core/src/main/scala/org/apache/spark/sql/SparkSession.scala",
+        "AbstractSingletonProxyFactoryBean",
+        "page?id=3f2504e0-4f89-11d3-9a0c-0305e82c3301/Report-2021-Q3",
+    ):
+        assert secrets.find_secrets(harmless) == []
+
+
+def test_random_strings_beside_other_secrets_are_told():
+    token = "xK7_vQ2mZr9TbL4cWn8YhJ5sDf3Gp6RkXq1Vt0Bz-NwE"
+    text = f"discord.com/api/webhooks/112233847561920374/{token} end"
+    start = text.index(token)
+    assert secrets.find_secrets(text) == [(25, 2, 43), (start, 3, start + len(token))]
+    glued = "xK7vQ2mZr9Tb" + "0123abcd4567ef89" + "WnYhJ5sDf3Gp"
+    assert {i for a, _, b in secrets.find_secrets(glued) for i in range(a, b)} == set(range(len(glued)))
+
+
 def test_redaction_keeps_columns(spark):
     docs = spark.createDataFrame([(1, "a token=abcdefabcdefabcdef b", 28, "x"), (2, None, None, "y"), (3, "fine", 4, None)], "doc_id long, text string, n_chars long, kinds string")
     out = secrets.redact(docs)
