@@ -24,14 +24,18 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?|"[^"]*"|'[^']*'""")
+UNSHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Their ids name what the text is about, not what the block is for.
+TITLED = HEADINGS | frozenset(["section"])
+# What a head can hold beside elements whose content is no text; anything else ends it.
+HEAD = frozenset("base basefont bgsound link meta".split())
 PROSE = HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split())
 ARTICLE = frozenset(["article", "main"])
 # Elements that end an open one of the same group.
@@ -51,13 +55,25 @@ SIBLING_SHARE = 0.2
 MOST_LINKS = 0.5
 
 
+def _names(tag: str, attributes: str) -> tuple[set[str], bool]:
+    """The words that name an element, and whether it is hidden."""
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    classes = values.get("class", "").lower()
+    named = [classes, values.get("role", "").lower()]
+    if tag not in TITLED and "section" not in classes.split():
+        named.append(values.get("id", "").lower())
+    hidden = "hidden" in values or "hidden" in classes.split() or values.get("aria-hidden", "").lower() == "true" or bool(UNSHOWN.search(values.get("style", "")))
+    return {w for x in named for w in re.split(r"[^a-z]+", x)}, hidden
+
+
 class Element:
     __slots__ = ("tag", "names", "parent", "parts", "hidden", "points", "size", "linked", "titled", "article")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent = tag, parent
-        self.names = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())} if attributes else ()
-        self.hidden = bool(attributes) and bool(HIDDEN.search(attributes))
+        self.names, self.hidden = _names(tag, attributes) if attributes and not attributes.isspace() else ((), False)
         self.parts: list[str | Element] = []
         self.points, self.size, self.linked, self.titled, self.article = 0.0, 0, 0, tag in HEADINGS, tag in ARTICLE
 
@@ -67,10 +83,12 @@ def parse(page: str) -> Element:
     root = here = Element("body", "", None)
     at = 0
     for found in MARKUP.finditer(page):
+        tag = (found["tag"] or "").lower()
+        if here.tag == "head" and (page[at : found.start()].strip() or (tag and not found["end"] and tag not in HEAD)):
+            here = here.parent
         if found.start() > at:
             here.parts.append(page[at : found.start()])
         at = found.end()
-        tag = (found["tag"] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
         if found["end"]:
@@ -91,7 +109,7 @@ def parse(page: str) -> Element:
         here.parts.append(element)
         if tag not in VOID and not (found["attributes"] or "").endswith("/"):
             here = element
-    here.parts.append(page[at:])
+    (here.parent if here.tag == "head" else here).parts.append(page[at:])
     return root
 
 
@@ -118,26 +136,30 @@ def _weigh(elements: list[Element]) -> None:
             element.parent.article |= element.article
 
 
-def _surrounds(element: Element, whole: int, inside: bool) -> bool:
-    """Whether an element belongs to the page rather than to its article."""
-    if element.hidden or element.tag in ASIDE:
+def _surrounds(element: Element, whole: int, inside: bool, readers: frozenset[str]) -> bool:
+    """Whether an element belongs to the page rather than to its article.
+
+    A form or named block with most of the page's ``whole`` prose does not.
+    """
+    most = 2 * (element.size - element.linked) > whole
+    if element.hidden or (element.tag in ASIDE and not (element.tag == "form" and most)):
         return True
     if element.tag in ("body", "main") or (element.article and element.tag not in ARTICLE):
         return False
-    if not READERS.isdisjoint(element.names):
+    if not readers.isdisjoint(element.names):
         return True
     if element.tag == "header" or "header" in element.names:
-        return not (inside and element.titled)
-    return not AROUND.isdisjoint(element.names) and 2 * element.size < whole
+        return not (most or (inside and element.titled))
+    return not AROUND.isdisjoint(element.names) and not most
 
 
-def _prune(root: Element) -> None:
-    whole = root.size
+def _prune(root: Element, readers: frozenset[str]) -> None:
+    whole = root.size - root.linked
     waiting = [(root, False)]
     while waiting:
         element, inside = waiting.pop()
         inside |= element.tag in ARTICLE
-        element.parts = [p for p in element.parts if isinstance(p, str) or not _surrounds(p, whole, inside)]
+        element.parts = [p for p in element.parts if isinstance(p, str) or not _surrounds(p, whole, inside, readers)]
         waiting += [(p, inside) for p in element.parts if isinstance(p, Element)]
 
 
@@ -179,16 +201,23 @@ def _blocks(element: Element) -> Iterator[str]:
         yield text
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, one line per block; empty if there is none."""
-    if not page:
-        return ""
+def _best(page: str, readers: frozenset[str]) -> Element:
+    """The best container of a page without its surroundings and the blocks named as ``readers``."""
     root = parse(page)
     _weigh(_elements(root))
-    _prune(root)
+    _prune(root, readers)
     elements = _elements(root)
     _weigh(elements)
-    best = _score(elements)
+    return _score(elements)
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, one line per block; empty if there is none."""
+    if not page:
+        return ""
+    best = _best(page, READERS)
+    if not best.points:  # what readers wrote may be all there is
+        best = _best(page, frozenset())
     within = best
     while within and within.tag not in ARTICLE:
         within = within.parent

@@ -27,6 +27,25 @@ def test_articles(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<body><form action='x.aspx'><div class=nav><a>Home</a></div><div><p>{PROSE}</p><p>{PROSE}</p></div></form>", f"{PROSE}\n{PROSE}"),
+        (f"<html><head><meta charset=utf-8><title>t</title><body><p>{PROSE}</p>", PROSE),
+        (f"<head><link rel=x><p>{PROSE}</p>", PROSE),
+        (f"<head><title>t</title>{PROSE}", PROSE),
+        (
+            f"<article><p>{PROSE}</p><h2 id='related-work'>Related</h2><p>{PROSE}</p><section id='discussion'><p>{PROSE}</p></section></article>",
+            f"{PROSE}\nRelated\n{PROSE}\n{PROSE}",
+        ),
+        (f"<div><p>{PROSE}</p><p>See <a title='the hidden door' href=x>this door</a> now.</p><p hidden>no</p><p class='a hidden'>no</p></div>", f"{PROSE}\nSee this door now."),
+        (f"<div id=discussion><p>{PROSE}</p><p>{PROSE}</p></div>", f"{PROSE}\n{PROSE}"),
+    ],
+)
+def test_text_survives_tags_and_names_of_surroundings(page, text):
+    assert main_text(page) == text
+
+
 def test_deep_and_broken_pages():
     assert main_text("<div>" * 5000 + PROSE) == PROSE
     assert main_text('<p title="' * 2000) is not None
