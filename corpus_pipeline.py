@@ -22,17 +22,33 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality_rules.keep_good(spark, docs, sf_dir)
 
 
+def _keyed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every row whole in ``row``, under a ``doc_id`` that no other row has.
+
+    Ids of documents may repeat or be null.  The keys are stored, as another
+    read could number rows otherwise.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row"))
+    return write_new(rows, fresh_path(folder, "rows"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of every near-duplicate group: one with the smallest id, null only if all are."""
+    folder = new_work_dir(spark, "near-duplicates")
+    rows = _keyed(spark, docs, folder)
+    groups = write_new(simhash.near_duplicates(rows.select("doc_id", "row.text")).select("doc_id", "component_id"), fresh_path(folder, "groups"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "doc_id")
+    first = groups.join(rows.select("doc_id", order.alias("order")), "doc_id").groupBy("component_id").agg(F.min("order")["doc_id"].alias("doc_id"))
+    copies = groups.join(first, "doc_id", "left_anti").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a notable share of benchmark passages."""
+    """Rows without a notable share of benchmark passages, whatever other rows have their id."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = decontamination.contamination(docs, items).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(spark, docs, new_work_dir(spark, "decontamination"))
+    found = decontamination.contamination(rows.select("doc_id", "row.text"), items).where("contaminated").select("doc_id")
+    return rows.join(found, "doc_id", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,17 @@ def test_stages_shrink_the_corpus_and_keep_its_columns(spark):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select(F.countDistinct("doc_id")).first()[0] == docs.count()
+
+
+def test_stages_drop_rows_not_ids(spark, tmp_path):
+    words = lambda k: " ".join(f"w{k}x{i * i}" for i in range(60))
+    near = lambda text: text.upper()  # case does not count
+    docs = spark.createDataFrame(
+        [(1, words(1)), (1, words(1)), (2, near(words(1))), (2, words(2)), (None, words(1)), (None, words(3)), (None, words(3))], "doc_id long, text string"
+    )
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(kept, key=lambda r: r.text) == [(1, words(1)), (2, words(2)), (None, words(3))]
+
+    spark.createDataFrame([("q", words(1))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(clean, key=lambda r: r.text) == [(2, words(2)), (None, words(3)), (None, words(3))]
