@@ -10,6 +10,7 @@ are summed up by a checksum where the text is.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Callable, Iterator
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +58,13 @@ def _units(column: pa.Array) -> W.Words:
 class WordTokens:
     """Token ids by word: each is tokenized once, and its ids are copied to every occurrence.
 
+    A special token that is spelled out in a text is one token, as for the tokenizer.
     The store starts anew when it is full, which costs time but changes no result.
     """
 
     def __init__(self, tokenizer, most_words: int = 2_000_000):
         self.tokenizer, self.most_words = tokenizer, most_words
+        self.marks = {token.content: k for k, token in tokenizer.get_added_tokens_decoder().items()}
         self.clear()
 
     def clear(self) -> None:
@@ -85,6 +89,17 @@ class WordTokens:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows and the offset of each row in them."""
+        if not any(pc.any(pc.match_substring(column, mark)).as_py() for mark in self.marks):
+            return self._encode_words(column)
+        mark = re.compile(f"({'|'.join(map(re.escape, sorted(self.marks, key=len, reverse=True)))})")
+        rows = [mark.split(text.as_py() or "") for text in column]  # texts and marks in turn
+        ids, ends = self._encode_words(pa.array([text for row in rows for text in row[::2]], pa.large_string()))
+        first = np.cumsum([0, *(len(row) // 2 + 1 for row in rows)])  # the first text of each row
+        marked = np.delete(np.arange(1, len(ends)), first[1:] - 1)  # texts that follow a mark
+        found = np.array([self.marks[x] for row in rows for x in row[1::2]], np.uint32)
+        return np.insert(ids, ends[marked], found), ends[first] + first - np.arange(len(first))
+
+    def _encode_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _units(column)
         distinct, first, kind = np.unique(W.hash_words(words), return_index=True, return_inverse=True)
         if len(self.known) > self.most_words:
@@ -109,7 +124,6 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
         store = WordTokens(tokenizer)
         for batch in W.chunks(batches, "text", TOKENIZED_BYTES):
             ids, bounds = store.encode(batch.column("text"))

@@ -14,11 +14,10 @@ def vocabulary():
 
 
 def test_pieces_and_places(spark, vocabulary):
-    texts = [None, "", "  \n", "One two, three.\tdon't STOP", "word " * 70, "naïve café é  x <|endoftext|>", "One two"] * 30
+    texts = [None, "", "  \n", "One two, three.\tdon't STOP", "word " * 70, "naïve café é  x <|endoftext|>", "a<|endoftext|><|startoftext|>'t b <|ENDOFTEXT|> <|endoftext", "<|endoftext|>", "One two"] * 30
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, piece string").repartition(5)
     rows = packing.pack_documents(docs, vocabulary, capacity=32).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     expected = {}
     for k, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
