@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,8 +30,23 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Python workers outlive their tasks, and would hold the most that any task took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds little text in ``column``, or one row."""
+    """Cut record batches so that each holds little text in ``column``, or one row.
+
+    Memory left over from earlier tasks is released at the start, this task's own at the end.
+    """
+    release_memory()
     for batch in batches:
         ends = utf8(batch.column(column))[1][1:]
         row = 0
@@ -39,6 +55,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             end = max(row + 1, int(np.searchsorted(ends, begun + limit, "right")))
             yield batch.slice(row, end - row)
             row = end
+        del batch, ends
+    release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
