@@ -12,7 +12,7 @@ shuffle, then combine with the stored table in one full outer join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwalk.operators.sequence import previous_value
@@ -120,8 +120,6 @@ def posting_versions(store_view: DataFrame, sightings: DataFrame) -> DataFrame:
     A version starts at the key's first element and wherever the hash differs
     from the element before it.
     """
-    from pyspark.sql import Window
-
     stored = store_view.select(
         "job_key", F.lit(0).alias("src"), F.col("last_seen_at").alias("observed_at"),
         F.lit(None).cast("long").alias("response_id"), F.lit(None).cast("int").alias("pos"),
@@ -190,3 +188,50 @@ def deactivate_missing(merged: DataFrame, sightings: DataFrame, outcomes: DataFr
     return marked.select(
         "job_key", "company_slug", (~inactive).alias("is_active"),
         F.when(inactive, F.col("last_run")).alias("since"))
+
+
+def change_rates(store_view: DataFrame, sightings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per slug and run, how many listed keys have other content than when last listed.
+
+    A key that no earlier run lists is compared with the fresh hash of its stored
+    payload, so forced or outdated stored hashes are no change.
+    """
+    listed = run_listings(sightings, runs)
+    before = F.lag("content_hash").over(Window.partitionBy("job_key").orderBy("run_seq"))
+    stored = store_view.select("job_key", "computed_hash")
+    joined = listed.withColumn("before", before).join(stored, "job_key", "left")
+    changed = F.coalesce("before", "computed_hash") != F.col("content_hash")
+    counts = joined.groupBy(F.col("company_slug").alias("slug"), "run_id").agg(
+        F.count("*").alias("n_listed"), F.count_if(changed).alias("n_changed"))
+    return counts.select("*", (F.col("n_changed") / F.col("n_listed")).alias("change_rate"))
+
+
+def open_daily(store: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Open postings per UTC day and company: ``day, company_slug, n_open, n_opened, n_last``.
+
+    A posting is open from the day it was first seen to the day it was last seen.
+    Only the days on which a company's postings open or end are counted; running
+    sums over them give the open ones, also for the days in between.
+    """
+    seen = sightings.groupBy("job_key").agg(
+        F.max_by("company_slug", F.struct(*ORDER)).alias("slug"),
+        F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))
+    both = store.select("job_key", "company_slug", "first_seen_at", "last_seen_at").join(seen, "job_key", "full_outer")
+    stored = F.col("company_slug").isNotNull()
+    spans = both.select(
+        F.coalesce("company_slug", "slug").alias("company_slug"),
+        F.to_date(F.when(stored, F.col("first_seen_at")).otherwise(F.col("first"))).alias("first"),
+        F.to_date(F.coalesce("last", "last_seen_at")).alias("last")).where("first <= last")
+    days = spans.groupBy("company_slug", "first", "last").agg(F.count("*").alias("n")).select("company_slug", "n", F.explode(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("ended")),
+        F.struct(F.col("last").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("ended")))).alias("e"))
+    days = days.groupBy("company_slug", "e.day").agg(
+        F.sum(F.col("n") * F.col("e.opened")).alias("n_opened"), F.sum(F.col("n") * F.col("e.ended")).alias("n_last"))
+    order = Window.partitionBy("company_slug").orderBy("day")
+    days = days.select(
+        "*", F.sum(F.col("n_opened") - F.col("n_last")).over(order).alias("n_left"),
+        F.date_sub(F.coalesce(F.lead("day").over(order), F.date_add("day", 1)), 1).alias("until"))
+    between = days.where("n_left > 0 and until > day").select(
+        F.explode(F.sequence(F.date_add("day", 1), F.col("until"))).alias("day"), "company_slug",
+        F.col("n_left").alias("n_open"), F.lit(0).cast("long").alias("n_opened"), F.lit(0).cast("long").alias("n_last"))
+    return days.select("day", "company_slug", (F.col("n_left") + F.col("n_last")).alias("n_open"), "n_opened", "n_last").unionByName(between)

@@ -39,21 +39,31 @@ def facet_predicate(us_only: bool | None = True, role_family: str | None = ALL,
     return reduce(lambda a, b: a & b, terms)
 
 
-def facet_counts(view: DataFrame, queries: DataFrame) -> DataFrame:
-    """Per query, the number of postings passing all of its facets.
+FLAGS = ["is_us", "is_ds", "is_de", "is_mle"]
 
-    Postings collapse to counts per (company, US flag, three family flags).
-    Each query expands into the flag combinations it accepts and joins those
-    counts by equality: the company-wide counts for ``(All)``, the company's
-    own counts otherwise.  No posting is paired with a query.
-    """
-    flags = view.select("company_name", F.coalesce("is_us", F.lit(False)).alias("is_us"),
-                        *[c.alias(n) for n, c in family_flags(F.col("title")).items()])
-    keys = ["is_us", "is_ds", "is_de", "is_mle"]
-    by_company = flags.groupBy("company_name", *keys).agg(F.count("*").alias("n"))
-    overall = by_company.groupBy(*keys).agg(F.sum("n").alias("n"))
 
-    combos = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, vals)])
+def with_flags(view: DataFrame, *keep: str) -> DataFrame:
+    """``company_name`` and the four flags that facets test, next to the ``keep`` columns."""
+    return view.select(*keep, "company_name", F.coalesce("is_us", F.lit(False)).alias("is_us"),
+                       *[c.alias(n) for n, c in family_flags(F.col("title")).items()])
+
+
+def facet_choice() -> Column:
+    """One text per distinct facet choice of a query; facets that filter nothing are left out."""
+    return F.to_json(F.struct(
+        F.when(F.col("us_only"), True).alias("us_only"),
+        F.when(F.col("role_family").isin(*FAMILIES), F.col("role_family")).alias("role_family"),
+        F.when(F.col("company") != ALL, F.col("company")).alias("company")))
+
+
+def passing(queries: DataFrame, by_company: DataFrame, overall: DataFrame, key: str = "query_id") -> DataFrame:
+    """Rows of flagged postings (or of their counts) that pass each query's facets.
+
+    Each query expands into the flag combinations it accepts and joins by
+    equality: ``overall`` for ``(All)``, else its company's rows of ``by_company``.
+    No posting is tested against a query.  Returns ``key`` and the columns of ``overall``.
+    """
+    combos = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(FLAGS, vals)])
                        for vals in product([False, True], repeat=4)])
     fam = F.col("role_family")
 
@@ -66,12 +76,22 @@ def facet_counts(view: DataFrame, queries: DataFrame) -> DataFrame:
 
     company = F.when(F.col("company").isNull() | (F.col("company") == ALL), F.lit(None)).otherwise(
         F.col("company"))
-    expanded = queries.select("query_id", company.alias("company_name"),
+    expanded = queries.select(key, company.alias("company_name"),
                               F.explode(F.filter(combos, accepts)).alias("c")).select(
-        "query_id", "company_name", *[F.col(f"c.{k}").alias(k) for k in keys])
-    any_company = expanded.where(F.col("company_name").isNull()).drop("company_name").join(overall, keys)
-    one_company = expanded.where(F.col("company_name").isNotNull()).join(by_company, ["company_name", *keys])
-    matched = any_company.select("query_id", "n").unionByName(one_company.select("query_id", "n"))
-    sums = matched.groupBy("query_id").agg(F.sum("n").alias("n_match"))
+        key, "company_name", *[F.col(f"c.{k}").alias(k) for k in FLAGS])
+    any_company = expanded.where(F.col("company_name").isNull()).drop("company_name").join(overall, FLAGS)
+    one_company = expanded.where(F.col("company_name").isNotNull()).join(by_company, ["company_name", *FLAGS])
+    return any_company.unionByName(one_company.select(any_company.columns))
+
+
+def facet_counts(view: DataFrame, queries: DataFrame) -> DataFrame:
+    """Per query, the number of postings passing all of its facets.
+
+    Postings collapse to counts per (company, US flag, three family flags)
+    before queries join them.
+    """
+    by_company = with_flags(view).groupBy("company_name", *FLAGS).agg(F.count("*").alias("n"))
+    overall = by_company.groupBy(*FLAGS).agg(F.sum("n").alias("n"))
+    sums = passing(queries, by_company, overall).groupBy("query_id").agg(F.sum("n").alias("n_match"))
     return queries.select("query_id").join(sums, "query_id", "left").select(
         "query_id", F.coalesce("n_match", F.lit(0)).cast("long").alias("n_match"))

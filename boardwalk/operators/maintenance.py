@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardwalk.functions import payload
 from boardwalk.operators.changes import FORCE_CHANGE, RAW_COLUMNS
+from boardwalk.sources.feeds import if_object
 
 
 def invalidate_hashes(store: DataFrame, resets: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def posting_details(store: DataFrame, details: DataFrame) -> DataFrame:
         latest, ["company_slug", "greenhouse_id"], "left")
     status = F.col("d.status")
     body = F.col("d.body")
-    is_object = F.coalesce(body.rlike(r"^[ \t\n\r]*\{") & F.try_parse_json(body).isNotNull(), F.lit(False))
+    is_object = if_object(body, "variant").isNotNull()
     return j.select(
         "job_key",
         status.cast("int").alias("detail_status"),
@@ -99,3 +101,38 @@ def posting_details(store: DataFrame, details: DataFrame) -> DataFrame:
         F.coalesce(~status.isin(200, 404) | ((status == 200) & ~is_object), F.lit(False)).alias("detail_error"),
     )
 
+
+def _entries(body: Column, field: str, fields: dict[str, tuple[str, tuple[str, ...]]]) -> Column:
+    """A payload's list as typed structs; a field of another JSON type is null, a missing list too."""
+    listed = payload.sub(body, f"$.{field}")
+
+    def entry(e: Column) -> Column:
+        typed = []
+        for name, (type_, kinds) in fields.items():
+            value = payload.sub(e, f"$.{name}")
+            typed.append(F.when(payload.is_object(e) & payload.vtype(value).isin(*kinds),
+                                F.try_variant_get(value, "$", type_)).alias(name))
+        return F.struct(*typed)
+
+    is_list = F.coalesce(payload.vtype(listed).startswith("ARRAY"), F.lit(False))
+    return F.when(is_list, F.transform(F.try_variant_get(listed, "$", "array<variant>"), entry))
+
+
+def with_details(normalized: DataFrame, details: DataFrame) -> DataFrame:
+    """Normalised postings with the questions and pay ranges of their latest detail response.
+
+    Only responses of status 200 whose body is a JSON object count, so a later
+    failure erases nothing.  Columns added: ``questions``, ``pay_ranges``, ``detail_at``.
+    """
+    read = details.select(
+        F.concat("slug", F.lit(":"), "job_id").alias("job_key"), "fetched_at", "detail_id",
+        F.when(F.col("status") == 200, if_object(F.col("body"), "variant")).alias("detail")).where("detail is not null")
+    found = read.select(
+        "job_key", "fetched_at", "detail_id",
+        _entries(F.col("detail"), "questions", {
+            "label": ("string", ("STRING",)), "required": ("boolean", ("BOOLEAN",))}).alias("questions"),
+        _entries(F.col("detail"), "pay_input_ranges", {
+            "min_cents": ("bigint", ("BIGINT",)), "currency_type": ("string", ("STRING",))}).alias("pay_ranges"))
+    latest = found.groupBy("job_key").agg(F.max_by(
+        F.struct("questions", "pay_ranges", F.col("fetched_at").alias("detail_at")), F.struct("fetched_at", "detail_id")).alias("d"))
+    return normalized.join(latest, "job_key", "left").select(*normalized.columns, "d.questions", "d.pay_ranges", "d.detail_at")

@@ -9,8 +9,8 @@ Index build:
 * the vocabulary is capped (60,000 terms by default), so it is the side that
   is broadcast to every document partition.
 
-Search treats queries as a table.  Query vectors are small and broadcast
-after a size check; scores are partial sums per (query, document) and the
+Search treats queries as a table.  Query vectors meet the weights by term, in a
+join that Spark turns into a broadcast when they are small; scores are partial sums per (query, document) and the
 top k per query is a window with a literal row limit, so Spark keeps a
 partial top-k per partition before the final exchange.
 """
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwalk.functions.terms import terms
+from boardwalk.plans.storage import fresh_path, write_new
+from boardwalk.session import new_work_dir
 
 MIN_DF = 2
 MAX_FEATURES = 60_000
@@ -81,18 +83,19 @@ def unit_weights(counts: DataFrame, vocab_idf: DataFrame, id_col: str) -> DataFr
 def build_index(corpus: DataFrame, id_col: str = "job_key", text_col: str = "job_text",
                 stop_words: Sequence[str] = (), min_df: int = MIN_DF,
                 max_features: int | None = MAX_FEATURES) -> TfidfIndex:
-    """Fit the index on a corpus ``(id, text)``; raises on an empty vocabulary."""
-    from pyspark import StorageLevel
-
-    docs = corpus.select(id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
-    n_docs = docs.count()
-    counts = term_counts(docs, id_col, text_col, stop_words).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = with_idf(vocabulary(counts, id_col, min_df, max_features), n_docs)
-    vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
-    if vocab.limit(1).count() == 0:
+    """Fit the index on a corpus ``(id, text)``; raises on an empty vocabulary.
+
+    Texts, counts and vocabulary are written to a work folder, so each is
+    computed once and none stays in the executors' memory.
+    """
+    folder = new_work_dir(corpus.sparkSession, "tfidf")
+    docs = write_new(corpus.select(id_col, text_col), fresh_path(folder, "corpus"))
+    counts = write_new(term_counts(docs, id_col, text_col, stop_words), fresh_path(folder, "counts"))
+    vocab = write_new(with_idf(vocabulary(counts, id_col, min_df, max_features), docs.count()),
+                      fresh_path(folder, "vocabulary"))
+    if vocab.isEmpty():
         raise ValueError("empty vocabulary: no term reaches the minimum document frequency")
-    weights = unit_weights(counts, vocab, id_col)
-    return TfidfIndex(vocab, weights, docs.select(id_col), id_col)
+    return TfidfIndex(vocab, unit_weights(counts, vocab, id_col), docs.select(id_col), id_col)
 
 
 def query_vectors(index: TfidfIndex, queries: DataFrame, stop_words: Sequence[str] = (),
@@ -138,23 +141,6 @@ def top_k(scored: DataFrame, queries: DataFrame, id_col: str, qid: str = "query_
     return ranked.where(F.col("rank") <= F.col("k")).select(qid, F.col("rank").cast("int"), id_col, "score")
 
 
-# Largest number of distinct query terms pushed into the weights scan as an IN list.
-PUSHDOWN_TERMS = 10_000
-
-
-def scores_pruned(index: TfidfIndex, qvec: DataFrame, qid: str = "query_id") -> DataFrame:
-    """``scores`` with the query terms pushed into the weights scan.
-
-    A saved index keeps its weights sorted by term, so an IN list on ``term``
-    lets the Parquet reader skip row groups of terms no query uses.
-    """
-    wanted = [r[0] for r in qvec.select("term").distinct().limit(PUSHDOWN_TERMS + 1).collect()]
-    if len(wanted) <= PUSHDOWN_TERMS:
-        pruned = index.weights.where(F.col("term").isin(wanted)) if wanted else index.weights.limit(0)
-        index = TfidfIndex(index.vocabulary, pruned, index.keys, index.id_col)
-    return scores(index, qvec, qid)
-
-
 def save_index(index: TfidfIndex, folder: str) -> None:
     """Write vocabulary, weights (sorted by term) and keys as three Parquet tables."""
     import os

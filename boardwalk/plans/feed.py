@@ -6,11 +6,15 @@ that folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.functions import payload, text
 from boardwalk.operators import normalize
+from boardwalk.plans.storage import write_new
+from boardwalk.session import new_work_dir
 from boardwalk.sources import feeds
 from boardwalk.sources.tables import Tables
 
@@ -31,16 +35,16 @@ def board_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.board_feed_scan(Tables(spark, tables_dir).board_responses)
 
 
-def validate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every distinct landed response (quarantine: ``quarantine_responses``)."""
-    return feeds.validate_responses(Tables(spark, tables_dir).board_responses)
-
+def _checked(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Landed responses with their outcome, written once; failed ones also go to a quarantine table."""
+    checked = write_new(feeds.checked_responses(Tables(spark, tables_dir).board_responses), os.path.join(folder, "checked"))
+    write_new(feeds.quarantine(checked), os.path.join(folder, "quarantine"))
+    return checked
 
-def quarantine_responses(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the failed responses, whole, with outcome and error text; return them."""
-    from boardwalk.plans.storage import write_new
 
-    return write_new(feeds.quarantine(Tables(spark, tables_dir).board_responses), out_dir)
+def validate_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome of every distinct landed response; failed ones are written, whole, to ``quarantine``."""
+    return feeds.validated(_checked(spark, tables_dir, out_dir or new_work_dir(spark, "validated")))
 
 
 def _per_sighting(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
@@ -108,11 +112,11 @@ def normalize_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "observed_at", "payload_json", "location_raw")
 
 
-def quarantine_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed responses written whole to a new quarantine table and read back."""
-    from boardwalk.session import new_work_dir
-
-    return quarantine_responses(spark, tables_dir, new_work_dir(spark, "quarantine"))
+def quarantine_failed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The new quarantine table: failed responses with their outcome and an error text."""
+    folder = out_dir or new_work_dir(spark, "validated")
+    _checked(spark, tables_dir, folder)
+    return spark.read.parquet(os.path.join(folder, "quarantine"))
 
 
 # SQL stating the expected result, for tests (DuckDB, tables registered as views by name).

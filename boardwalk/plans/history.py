@@ -6,12 +6,14 @@ order; none writes unless its name says so.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwalk.operators import changes, normalize, runstats
+from boardwalk.operators import alerts, changes, maintenance, normalize, ranking, runstats, tfidf
 from boardwalk.operators.common import run_order
-from boardwalk.plans import ingest
+from boardwalk.plans import ingest, lexical
 from boardwalk.plans.storage import fresh_path, write_new
 from boardwalk.session import new_work_dir
 from boardwalk.sources import feeds
@@ -190,3 +192,44 @@ def approx_distinct_postings(spark: SparkSession, tables_dir: str, rsd: float =
     # Landed copies repeat keys but cannot change a distinct count.
     s = feeds.scan_sightings(Tables(spark, tables_dir).board_responses, dedupe=False)
     return s.groupBy("slug").agg(F.approx_count_distinct("job_key", rsd).cast("long").alias("estimate"))
+
+
+def saved_search_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every saved search, the postings seen for the first time that match its words and facets."""
+    h = History(spark, tables_dir)
+    sightings = write_new(
+        h.sightings.drop("payload_json", "location_raw", "description_text"), new_work_dir(spark, "sightings"))
+    classified = changes.detect_changes(h.store, sightings)
+    new = sightings.join(classified.where(F.col("status") == changes.NEW).select("response_id", "pos"), ["response_id", "pos"])
+    return alerts.alerts(new, h.t.search_queries).select("query_id", "run_id", "job_key", "company_name", "title", "url")
+
+
+def open_postings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's open, opened and last seen postings per UTC day."""
+    h = History(spark, tables_dir)
+    return changes.open_daily(h.store, h.sightings)
+
+
+def board_change_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per board and run, the share of listed postings whose content changed."""
+    h = History(spark, tables_dir)
+    return changes.change_rates(normalize.posting_view(h.store), h.sightings, h.runs)
+
+
+def detail_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The merged normalised table with application questions and pay ranges, written to a new folder."""
+    h = History(spark, tables_dir)
+    return write_new(maintenance.with_details(h.merged_normalized(), h.t.detail_responses),
+                     out_dir or new_work_dir(spark, "jobs_enriched"))
+
+
+def saved_index_search(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Search an index saved before the landed runs were applied; show the postings as they are after them."""
+    h = History(spark, tables_dir)
+    folder = work_dir or new_work_dir(spark, "saved-index")
+    index_dir = os.path.join(folder, "index")
+    tfidf.save_index(tfidf.build_index(lexical.corpus_from_store(h.store)), index_dir)
+    raw = write_new(h.merged_raw(), os.path.join(folder, "jobs_raw"))
+    normalized = write_new(h.merged_normalized(), os.path.join(folder, "jobs_normalized"))
+    ranked = lexical.ranked_with(tfidf.load_index(spark, index_dir), h.t.search_queries)
+    return lexical.ranked_output(ranking.hydrate_from(ranked, raw, normalized))

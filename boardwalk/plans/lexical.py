@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwalk.operators import facets, normalize, ranking, tfidf
+from boardwalk.operators import faceted, facets, normalize, ranking, tfidf
 from boardwalk.operators.sequence import global_rank
 from boardwalk.session import new_work_dir
 from boardwalk.sources.tables import Tables
@@ -79,12 +79,15 @@ def tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf.scores(index, qv)
 
 
+def ranked_with(index: tfidf.TfidfIndex, queries: DataFrame) -> DataFrame:
+    """Top k indexed postings per query, zero scores included."""
+    scored = tfidf.scores(index, tfidf.query_vectors(index, queries))
+    return tfidf.top_k(scored, queries, index.id_col, pad_ids=index.keys)
+
+
 def search_with(index: tfidf.TfidfIndex, queries: DataFrame, store: DataFrame) -> DataFrame:
-    """Top k indexed postings per query, zero scores included, with metadata."""
-    qv = tfidf.query_vectors(index, queries)
-    scored = tfidf.scores_pruned(index, qv)
-    ranked = tfidf.top_k(scored, queries, index.id_col, pad_ids=index.keys)
-    return ranked_output(ranking.hydrate(ranked, store))
+    """``ranked_with``, with the metadata of the stored postings."""
+    return ranked_output(ranking.hydrate(ranked_with(index, queries), store))
 
 
 def ranked_output(df: DataFrame) -> DataFrame:
@@ -98,6 +101,13 @@ def tfidf_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_with(build(spark, tables_dir), t.search_queries, t.job_store)
 
 
+def faceted_tfidf_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each search query, the k best postings within its own facets, by an index over just those."""
+    t = Tables(spark, tables_dir)
+    ranked = faceted.search(normalize.posting_view(t.job_store), t.search_queries)
+    return ranked_output(ranking.hydrate(ranked, t.job_store))
+
+
 def hydrate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash-reset requests as a ranked key list (by reset id), hydrated with metadata."""
     t = Tables(spark, tables_dir)

@@ -71,7 +71,8 @@ def register_embedding_run(spark: SparkSession, runs: DataFrame, vectors: DataFr
                            runs_dir: str) -> tuple[DataFrame, int]:
     """Write a run's vectors, then its run row; returns (run table, rejected vectors).
 
-    Vectors whose width is not ``dim`` are rejected.  The row is added only
+    Vectors whose width is not ``dim`` are rejected; their number is also written
+    next to the run table, in ``<runs_dir>-rejected``.  The row is added only
     when at least one vector was written.  An id that is registered already
     changes nothing, and no vector is written for it.
     """
@@ -85,6 +86,8 @@ def register_embedding_run(spark: SparkSession, runs: DataFrame, vectors: DataFr
     rejected = sum(r["count"] for r in counts if not r["fits"])
     accepted = sum(r["count"] for r in counts if r["fits"])
     written = write_new(staged.where("fits").drop("fits"), vectors_dir, partition_by=["embedding_run_id"])
+    write_new(spark.createDataFrame([(run_id, rejected)], "embedding_run_id string, rejected long"),
+              f"{runs_dir}-rejected")
     row = spark.createDataFrame([(run_id, model_name, dim, created_at)],
                                 "embedding_run_id string, model_name string, dim int, created_at timestamp")
     out = runs if (accepted == 0 or written.limit(1).count() == 0) else runs.unionByName(row)

@@ -38,9 +38,14 @@ def board_registry(boards: DataFrame) -> DataFrame:
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _if_object(body: Column, schema: str) -> Column:
-    """The body read by ``schema`` when it is a JSON object, else null."""
-    return F.when(body.rlike(r"^[ \t\n\r]*\{"), F.from_json(body, schema, JSON_OPTIONS))
+def if_object(body: Column, schema: str) -> Column:
+    """The body read by ``schema`` when it is one JSON object and nothing else, else null.
+
+    JSON readers ignore what follows a value.  So the body is read as a list that
+    ends in one more object: there are two, unless text follows the first.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{schema}>", JSON_OPTIONS)
+    return F.when(body.rlike(r"^[ \t\n\r]*\{") & (F.size(listed) == 2), listed[0])
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -55,11 +60,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     128 MiB and a large board's body may exceed that.
     """
     ok_status = F.col("status").between(200, 299)
-    listed = F.when(ok_status, _if_object(F.col("body"), "jobs array<variant>")["jobs"])
+    listed = F.when(ok_status, if_object(F.col("body"), "struct<jobs:array<variant>>")["jobs"])
     parsed = responses.select(*RESPONSE_KEYS, "body", listed.alias("all_jobs"))
     jobs = F.col("all_jobs")
     # Only a body without a list is read again, to tell why it has none.
-    names = F.when(ok_status & jobs.isNull(), F.map_keys(_if_object(F.col("body"), "map<string,string>")))
+    names = F.when(ok_status & jobs.isNull(), F.map_keys(if_object(F.col("body"), "map<string,string>")))
     first_bad = F.array_position(F.transform(jobs, payload.is_malformed), True)
     step = parsed.select(
         *RESPONSE_KEYS, "body", "all_jobs", names.alias("names"),
@@ -109,26 +114,23 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).drop("jobs", "failed_body").dropDuplicates(["response_id"])
 
 
-def validate_responses(responses: DataFrame) -> DataFrame:
-    """Usable or failed, per distinct response: outcome, job count, kept count
-    (0 for a failed response), first malformed position."""
-    return response_outcomes(responses).select(
-        "response_id", "run_id", "slug", "outcome", "n_jobs",
-        F.when(F.col("failed"), F.lit(0)).otherwise(F.col("n_kept")).cast("long").alias("n_kept"),
-        "bad_pos", "failed",
-    )
+def checked_responses(responses: DataFrame) -> DataFrame:
+    """Every distinct response with its outcome; only failed ones keep their body.
 
+    So only failed bodies move in the de-duplication shuffle."""
+    return parse_responses(responses).drop("jobs").dropDuplicates(["response_id"])
 
-def quarantine(responses: DataFrame) -> DataFrame:
-    """Failed responses, whole, with their outcome and an error text.
 
-    Only failed rows carry their body past the parse, so only they move in the
-    de-duplication shuffle."""
-    return (
-        parse_responses(responses).where("failed")
-        .select(*RESPONSE_KEYS[:-1], F.col("failed_body").alias("body"), "error", "outcome", "error_text")
-        .dropDuplicates(["response_id"])
-    )
+def validated(checked: DataFrame) -> DataFrame:
+    """Usable or failed, per checked response: outcome, job count, sightings kept,
+    first malformed position."""
+    return checked.select("response_id", "run_id", "slug", "outcome", "n_jobs", "n_kept", "bad_pos", "failed")
+
+
+def quarantine(checked: DataFrame) -> DataFrame:
+    """Failed responses, whole, with their outcome and an error text."""
+    return checked.where("failed").select(
+        *RESPONSE_KEYS[:-1], F.col("failed_body").alias("body"), "error", "outcome", "error_text")
 
 
 def scan_sightings(responses: DataFrame, dedupe: bool = True) -> DataFrame:

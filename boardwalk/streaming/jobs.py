@@ -95,7 +95,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, boards: DataFrame, stor
         last = log.latest()
         state = spark.read.parquet(last.path) if last is not None else _initial_state(store)
         failed = fresh_path(quarantine, f"batch-{batch_id:06d}")
-        write_new(feeds.quarantine(batch), failed)
+        write_new(feeds.quarantine(feeds.checked_responses(batch)), failed)
         sightings = normalize.normalize_sightings(feeds.scan_sightings(batch), registry)
         latest = changes.latest_sightings(sightings)
         path = fresh_path(tables, f"batch-{batch_id:06d}")

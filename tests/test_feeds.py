@@ -17,6 +17,12 @@ BODIES = [
     ('{"meta": {"jobs": []}}', "empty", None),
     ('{"jobs": [{"id": 1}, {"id"', "bad_json", None),
     ('{"jobs": [{"id": 1}], "meta": {', "bad_json", None),
+    ('{"jobs": [{"id": 1}]} trailing', "bad_json", None),
+    ('{"jobs": [{"id": 1}]}{}', "bad_json", None),
+    ('{"jobs": []}, {"jobs": []}', "bad_json", None),
+    ('{"jobs": []}], [{}', "bad_json", None),
+    ('{"a": 1} x', "bad_json", None),
+    ('{"jobs": []} \n', "ok", 0),
     ("[]", "bad_json", None),
     ("", "bad_json", None),
     (None, "bad_json", None),
@@ -36,6 +42,15 @@ def test_outcomes(spark):
     assert [(r.outcome, r.n_jobs) for r in rows] == [(o, n) for _, o, n in BODIES]
 
 
+def test_validation_counts_kept_postings_and_keeps_failed_bodies(spark):
+    bodies = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)] * 2, "response_id long, body string")
+    checked = feeds.checked_responses(_responses(bodies))
+    kept = {r.response_id: r.n_kept for r in feeds.validated(checked).collect()}
+    assert kept == {i: 1 if o == "malformed" else n or 0 for i, (_, o, n) in enumerate(BODIES)}
+    failed = {r.response_id: (r.body, r.outcome, bool(r.error_text)) for r in feeds.quarantine(checked).collect()}
+    assert failed == {i: (b, o, True) for i, (b, o, _) in enumerate(BODIES) if o not in ("ok", "empty")}
+
+
 def test_body_above_the_variant_limit_keeps_all_postings(spark, tmp_path):
     # Built from a column, as Spark would put a constant of this size into the plan.
     posting = F.concat(F.lit('{"id": 7, "content": "'), F.repeat(F.col("response_id").cast("string"), 100_000), F.lit('"}'))

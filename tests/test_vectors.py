@@ -24,4 +24,5 @@ def test_a_run_is_registered_once(spark, tmp_path):
         folders = [str(tmp_path / f"{name}{k}") for name in ("vectors", "runs")]
         runs, found = vectors.register_embedding_run(spark, runs, batch, "r", "m", 2, CREATED, *folders)
         assert (found, runs.count()) == (rejected, 1)
+    assert spark.read.parquet(str(tmp_path / "runs0-rejected")).first().rejected == 1
     assert not (tmp_path / "vectors1").exists()
