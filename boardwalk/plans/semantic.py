@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.functions import encoders, vectors
-from boardwalk.operators import dense, normalize, ranking
+from boardwalk.operators import dense, facets, normalize, ranking, vector_index
 from boardwalk.plans import lexical
 from boardwalk.plans.storage import fresh_path, write_new
 from boardwalk.session import new_work_dir
@@ -43,8 +43,40 @@ def semantic_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_semantic_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Semantic search with a bounded recall loss allowed (currently answered exactly)."""
-    return semantic_search(spark, tables_dir).select("query_id", "rank", "job_key", "score")
+    """Semantic search through a vector index, which reads only the closest lists of each query.
+
+    At least 90% of the exact lists' postings are found, on average.  Zero
+    vectors have no place among lists; they fill up a query that has too few others.
+    """
+    t = Tables(spark, tables_dir)
+    run = dense.require_latest_run(t.embedding_runs)
+    folder = new_work_dir(spark, "vector-index")
+    view = _run_view(t.job_store, t.job_embeddings, run.embedding_run_id)
+    found = dense.run_candidates(t.job_embeddings, view, run.embedding_run_id, run.dim)
+    found = facets.with_flags(found, "job_key", "embedding")
+    zero = vectors.is_zero(F.col("embedding"))
+    candidates = write_new(found.withColumn("zero", zero), fresh_path(folder, "candidates"))
+    queries = dense.query_inputs(t.search_queries, t.query_vectors, run.model_name, run.dim)
+    queries = write_new(queries.withColumnRenamed("query_id", "query"), fresh_path(folder, "queries"))
+    most = queries.agg(F.max("k")).first()[0] or 0
+
+    unscored = candidates.where("zero").select("job_key", "company_name", *facets.FLAGS)
+    fill = facets.passing(queries, unscored, unscored.drop("company_name"), "query").select(
+        "query", "job_key", F.lit(None).cast("double").alias("score"))
+    usable = candidates.where("not zero").drop("zero")
+    index = vector_index.train(usable)
+    if index is not None:
+        listed = write_new(vector_index.assign(usable, index).drop("place"), fresh_path(folder, "lists"))
+        asked = queries.where(~zero)
+        fill = vector_index.search(listed, vector_index.probes_with_facets(asked, listed, index)).unionByName(fill)
+    best = vector_index.top(fill.join(queries.select("query", "k"), "query"), F.col("k"), most)
+    return best.select(F.col("query").alias("query_id"), "rank", "job_key", "score")
+
+
+def similar_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 postings most similar to each embedded posting, by the latest run's vectors."""
+    found = join_run_embeddings(spark, tables_dir).where((F.size("embedding") == F.col("dim")) & ~vectors.is_zero(F.col("embedding")))
+    return vector_index.similar(write_new(found.select("job_key", "embedding"), new_work_dir(spark, "vectors")))
 
 
 def compare_search(spark: SparkSession, tables_dir: str) -> DataFrame:
