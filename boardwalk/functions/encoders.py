@@ -46,9 +46,11 @@ class HashingEncoder:
             for tok in _TOKEN.findall((t or "").lower()):
                 b, s = self._bucket(tok)
                 out[i, b] += s
-        norms = np.linalg.norm(out, axis=1, keepdims=True)
-        np.divide(out, norms, out=out, where=norms > 0)
-        return out.astype(np.float32)
+        # Texts without a token, or whose tokens cancel out, get the direction of the whole text.
+        for i in np.flatnonzero(~out.any(axis=1)):
+            b, s = self._bucket(texts[i] or "")
+            out[i, b] = s
+        return (out / np.linalg.norm(out, axis=1, keepdims=True)).astype(np.float32)
 
 
 class SentenceEncoder:

@@ -1,28 +1,24 @@
-"""Dense (embedding) retrieval: exact cosine ranking of postings per query.
-
-Scoring never pairs rows in a join.  Candidate vectors stay in their
-partitions; each task multiplies its block of vectors by the (broadcast)
-matrix of query vectors with NumPy, applies every query's facet mask and
-keeps only its local top k per query.  A window over those few rows per
-query then gives the exact global top k.  Query batches are bounded
-(``QUERY_BATCH``), so the broadcast matrix has a fixed maximum size.
+"""Embedding runs, their vectors, and the full table of cosine scores.
+
+``pair_scores`` never pairs rows in a join: each task multiplies its vectors by a
+broadcast matrix of query vectors and gives the scores block by block.  Query
+batches are bounded (``QUERY_BATCH``), so the matrix has a fixed maximum size.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwalk.operators import facets
-from boardwalk.operators.tfidf import DEFAULT_K, SCORE_DECIMALS
+from boardwalk.operators.tfidf import DEFAULT_K
 from boardwalk.session import ship_with_tasks
 
 QUERY_BATCH = 2048
-# Score entries (rows x queries) computed at once inside a task.
+# Scores (vectors x queries) computed at once inside a task.
 BLOCK_ENTRIES = 2_000_000
-FAMILY_INDEX = {"DS": 0, "DE": 1, "MLE": 2}
 
 SCORE_SCHEMA = "query_id long, job_key string, score double"
 
@@ -43,129 +39,33 @@ def require_latest_run(runs: DataFrame):
     return run
 
 
-def _query_block(rows: list) -> dict:
-    """Query vectors with their facets as plain arrays, shipped as one broadcast value."""
-    mat = np.array([r["embedding"] for r in rows], dtype=np.float64)
-    return {
-        "ids": np.array([r["query_id"] for r in rows], dtype=np.int64),
-        "matrix": mat,
-        "norms": np.linalg.norm(mat, axis=1) if len(rows) else np.zeros(0),
-        "us_only": np.array([bool(r["us_only"]) for r in rows], dtype=bool),
-        "family": np.array([FAMILY_INDEX.get(r["role_family"], -1) for r in rows], dtype=np.int64),
-        "company": [r["company"] if r["company"] not in (None, facets.ALL) else None for r in rows],
-        "k": np.array([r["k"] for r in rows], dtype=np.int64),
-    }
-
-
-def _rank_order(keys: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Indices ordered by rounded score desc (NaN last), then key asc."""
-    rounded = np.round(scores, SCORE_DECIMALS)
-    primary = np.where(np.isnan(rounded), np.inf, -rounded)
-    return np.lexsort((keys, primary))
-
-
-def _scorer(block_bc, top: bool):
-    """mapInPandas function: score a partition's candidates against the query block."""
+def _pairs(queries):
+    """mapInPandas function: every vector's cosine with every query of the broadcast batch."""
 
     def run(batches):
-        qb = block_bc.value
-        ids, matrix, norms, k_of = qb["ids"], qb["matrix"], qb["norms"], qb["k"]
-        us_only, family, company = qb["us_only"], qb["family"], qb["company"]
-        nq = len(ids)
-        pools_k = [[] for _ in range(nq)]
-        pools_s = [[] for _ in range(nq)]
-        for pdf in batches:
-            if pdf.empty or nq == 0:
-                continue
-            keys_all = pdf["job_key"].to_numpy(dtype=object).astype(str)
-            x_all = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            us = pdf["is_us"].fillna(False).to_numpy(dtype=bool)
-            fam = np.stack([pdf[c].fillna(False).to_numpy(dtype=bool) for c in ("is_ds", "is_de", "is_mle")])
-            comp = pdf["company_name"].to_numpy(dtype=object)
-            step = max(1, BLOCK_ENTRIES // max(nq, 1))
-            for lo in range(0, len(pdf), step):
-                hi = min(len(pdf), lo + step)
-                x = x_all[lo:hi]
-                xn = np.linalg.norm(x, axis=1)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    s = (x @ matrix.T) / np.outer(xn, norms)
-                s[(xn == 0)[:, None] | (norms == 0)[None, :]] = np.nan
-                for j in range(nq):
-                    m = np.ones(hi - lo, dtype=bool)
-                    if us_only[j]:
-                        m &= us[lo:hi]
-                    if family[j] >= 0:
-                        m &= fam[family[j], lo:hi]
-                    if company[j] is not None:
-                        m &= comp[lo:hi] == company[j]
-                    idx = np.nonzero(m)[0]
-                    if idx.size == 0:
-                        continue
-                    keys, sc = keys_all[lo:hi][idx], s[idx, j]
-                    if top:
-                        k = int(k_of[j])
-                        if keys.size > k:
-                            order = _rank_order(keys, sc)[:k]
-                            keys, sc = keys[order], sc[order]
-                    pools_k[j].append(keys)
-                    pools_s[j].append(sc)
-                    if top and len(pools_k[j]) > 8:
-                        kk, ss = np.concatenate(pools_k[j]), np.concatenate(pools_s[j])
-                        order = _rank_order(kk, ss)[: int(k_of[j])]
-                        pools_k[j], pools_s[j] = [kk[order]], [ss[order]]
-        out_q, out_k, out_s = [], [], []
-        for j in range(nq):
-            if not pools_k[j]:
-                continue
-            kk, ss = np.concatenate(pools_k[j]), np.concatenate(pools_s[j])
-            if top:
-                order = _rank_order(kk, ss)[: int(k_of[j])]
-                kk, ss = kk[order], ss[order]
-            out_q.append(np.full(kk.size, ids[j], dtype=np.int64))
-            out_k.append(kk)
-            out_s.append(ss)
-        if out_q:
-            yield pd.DataFrame({"query_id": np.concatenate(out_q), "job_key": np.concatenate(out_k),
-                                "score": np.concatenate(out_s)})
+        ids, matrix = queries.value
+        lengths = np.linalg.norm(matrix, axis=1)
+        for batch in batches:
+            for at in range(0, len(batch), step := max(1, BLOCK_ENTRIES // len(ids))):
+                part = batch.iloc[at:at + step]
+                x = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+                products = np.outer(np.linalg.norm(x, axis=1), lengths)
+                scores = np.divide(x @ matrix.T, products, out=np.full(products.shape, np.nan), where=products > 0)
+                yield pd.DataFrame({"query_id": np.tile(ids, len(part)), "job_key": part["job_key"].repeat(len(ids)).to_numpy(),
+                                    "score": scores.ravel()})
 
     return run
 
 
-def _batches(queries: DataFrame) -> list[list]:
-    """Query rows in bounded batches, collected for broadcasting."""
-    rows = queries.orderBy("query_id").collect()
-    return [rows[i:i + QUERY_BATCH] for i in range(0, len(rows), QUERY_BATCH)]
-
-
-def score_candidates(spark: SparkSession, candidates: DataFrame, queries: DataFrame, top: bool) -> DataFrame:
-    """Scores of candidate vectors against query vectors.
-
-    ``candidates``: job_key, embedding, is_us, is_ds, is_de, is_mle, company_name.
-    ``queries``: query_id, embedding, us_only, role_family, company, k.
-    With ``top`` each task keeps only its best k rows per query; otherwise
-    every facet-passing pair is scored (the full score table).
-    """
-    cand = candidates.select("job_key", "embedding", "is_us", "is_ds", "is_de", "is_mle", "company_name")
-    parts = []
-    for rows in _batches(queries):
-        bc = spark.sparkContext.broadcast(_query_block(rows))
-        parts.append(cand.mapInPandas(_scorer(bc, top), SCORE_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def rank_top_k(scored: DataFrame, ks: DataFrame) -> DataFrame:
-    """Final exact top k per query from the per-task candidates."""
-    order = [F.desc_nulls_last(F.round("score", SCORE_DECIMALS)), F.asc("job_key")]
-    w = Window.partitionBy("query_id").orderBy(*order)
-    ranked = scored.join(F.broadcast(ks), "query_id").select(
-        "query_id", "job_key", "score", "k", F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= F.col("k")).select(
-        "query_id", F.col("rank").cast("int"), "job_key", "score")
+def pair_scores(candidates: DataFrame, queries: DataFrame) -> DataFrame:
+    """The cosine of each vector (``job_key, embedding``) with each query vector (``query_id,
+    embedding``); null if one of them is all zero."""
+    spark, rows, out = candidates.sparkSession, queries.select("query_id", "embedding").toLocalIterator(), None
+    while batch := [row for _, row in zip(range(QUERY_BATCH), rows)]:
+        block = np.array([r.query_id for r in batch]), np.array([r.embedding for r in batch], np.float64)
+        scores = candidates.select("job_key", "embedding").mapInPandas(_pairs(spark.sparkContext.broadcast(block)), SCORE_SCHEMA)
+        out = scores if out is None else out.unionByName(scores)
+    return spark.createDataFrame([], SCORE_SCHEMA) if out is None else out
 
 
 def run_candidates(embeddings: DataFrame, view: DataFrame, run_id: str, dim: int | None = None) -> DataFrame:

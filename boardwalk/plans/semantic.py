@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.functions import encoders, vectors
-from boardwalk.operators import dense, facets, normalize, ranking, vector_index
+from boardwalk.operators import dense, facets, latent, normalize, ranking, vector_index
+from boardwalk.operators.tfidf import DEFAULT_K
 from boardwalk.plans import lexical
+from boardwalk.plans import vectors as run_vectors
 from boardwalk.plans.storage import fresh_path, write_new
 from boardwalk.session import new_work_dir
 from boardwalk.sources.tables import Tables
@@ -23,15 +27,21 @@ def _run_view(store: DataFrame, embeddings: DataFrame, run_id: str) -> DataFrame
     return normalize.posting_view(store.join(keys, "job_key", "left_semi"))
 
 
-def semantic_search_with(spark: SparkSession, runs: DataFrame, embeddings: DataFrame, store: DataFrame,
-                         queries: DataFrame, query_vectors: DataFrame) -> DataFrame:
-    """Exact top k per query in the latest run, facets applied before ranking."""
+def _nearest(spark: SparkSession, runs: DataFrame, embeddings: DataFrame, store: DataFrame, queries: DataFrame,
+             query_vectors: DataFrame, approximate: bool = False) -> DataFrame:
+    """Ranked keys per query in the latest run, facets applied before ranking."""
     run = dense.require_latest_run(runs)
-    cands = dense.run_candidates(embeddings, _run_view(store, embeddings, run.embedding_run_id),
+    found = dense.run_candidates(embeddings, _run_view(store, embeddings, run.embedding_run_id),
                                  run.embedding_run_id, run.dim)
-    qin = dense.query_inputs(queries, query_vectors, run.model_name, run.dim)
-    scored = dense.score_candidates(spark, cands, qin, top=True)
-    ranked = dense.rank_top_k(scored, qin.select("query_id", "k"))
+    asked = dense.query_inputs(queries, query_vectors, run.model_name, run.dim).withColumnRenamed("query_id", "query")
+    ranked = vector_index.nearest(facets.with_flags(found, "job_key", "embedding"), asked, approximate)
+    return ranked.withColumnRenamed("query", "query_id")
+
+
+def semantic_search_with(spark: SparkSession, runs: DataFrame, embeddings: DataFrame, store: DataFrame,
+                         queries: DataFrame, query_vectors: DataFrame) -> DataFrame:
+    """Exact top k per query in the latest run, with metadata."""
+    ranked = _nearest(spark, runs, embeddings, store, queries, query_vectors)
     return ranking.hydrate(ranked, store).select(*RESULT_COLUMNS)
 
 
@@ -45,32 +55,10 @@ def semantic_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_semantic_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Semantic search through a vector index, which reads only the closest lists of each query.
 
-    At least 90% of the exact lists' postings are found, on average.  Zero
-    vectors have no place among lists; they fill up a query that has too few others.
+    On average at least 90% of the exact lists' postings are found.
     """
     t = Tables(spark, tables_dir)
-    run = dense.require_latest_run(t.embedding_runs)
-    folder = new_work_dir(spark, "vector-index")
-    view = _run_view(t.job_store, t.job_embeddings, run.embedding_run_id)
-    found = dense.run_candidates(t.job_embeddings, view, run.embedding_run_id, run.dim)
-    found = facets.with_flags(found, "job_key", "embedding")
-    zero = vectors.is_zero(F.col("embedding"))
-    candidates = write_new(found.withColumn("zero", zero), fresh_path(folder, "candidates"))
-    queries = dense.query_inputs(t.search_queries, t.query_vectors, run.model_name, run.dim)
-    queries = write_new(queries.withColumnRenamed("query_id", "query"), fresh_path(folder, "queries"))
-    most = queries.agg(F.max("k")).first()[0] or 0
-
-    unscored = candidates.where("zero").select("job_key", "company_name", *facets.FLAGS)
-    fill = facets.passing(queries, unscored, unscored.drop("company_name"), "query").select(
-        "query", "job_key", F.lit(None).cast("double").alias("score"))
-    usable = candidates.where("not zero").drop("zero")
-    index = vector_index.train(usable)
-    if index is not None:
-        listed = write_new(vector_index.assign(usable, index).drop("place"), fresh_path(folder, "lists"))
-        asked = queries.where(~zero)
-        fill = vector_index.search(listed, vector_index.probes_with_facets(asked, listed, index)).unionByName(fill)
-    best = vector_index.top(fill.join(queries.select("query", "k"), "query"), F.col("k"), most)
-    return best.select(F.col("query").alias("query_id"), "rank", "job_key", "score")
+    return _nearest(spark, t.embedding_runs, t.job_embeddings, t.job_store, t.search_queries, t.query_vectors, True)
 
 
 def similar_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,15 +112,9 @@ def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], dense.SCORE_SCHEMA)
     vecs = t.job_embeddings.where(F.col("embedding_run_id") == F.lit(run.embedding_run_id)).where(
         F.size("embedding") == F.lit(run.dim)).dropDuplicates(["job_key", "embedding_run_id"])
-    cands = vecs.select("job_key", "embedding", F.lit(False).alias("is_us"), F.lit(False).alias("is_ds"),
-                        F.lit(False).alias("is_de"), F.lit(False).alias("is_mle"),
-                        F.lit(None).cast("string").alias("company_name"))
     qv = t.query_vectors.where((F.col("model_name") == F.lit(run.model_name))
                                & (F.size("embedding") == F.lit(run.dim))).dropDuplicates(["model_name", "query_id"])
-    qin = qv.select("query_id", "embedding", F.lit(False).alias("us_only"),
-                    F.lit(None).cast("string").alias("role_family"), F.lit(None).cast("string").alias("company"),
-                    F.lit(0).alias("k"))
-    return dense.score_candidates(spark, cands, qin, top=False)
+    return dense.pair_scores(vecs, qv)
 
 
 def join_run_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,21 +160,86 @@ def embedding_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def embedding_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings with text that need a vector in the latest run, with the first reason."""
-    t = Tables(spark, tables_dir)
-    run = dense.require_latest_run(t.embedding_runs)
-    cands = normalize.posting_view(t.job_store).where(F.col("job_text") != "").select("job_key", "last_seen_at")
-    vecs = t.job_embeddings.where(F.col("embedding_run_id") == F.lit(run.embedding_run_id)).dropDuplicates(
+def backlog(view: DataFrame, run: Row, run_vectors: DataFrame) -> DataFrame:
+    """Postings with text that need a vector in ``run``, with the first ``reason`` and their text."""
+    cands = view.where(F.col("job_text") != "").select("job_key", "job_text", "last_seen_at")
+    vecs = run_vectors.where(F.col("embedding_run_id") == F.lit(run.embedding_run_id)).dropDuplicates(
         ["job_key", "embedding_run_id"]).select("job_key", "embedding", F.col("created_at").alias("vec_at"))
-    j = cands.join(vecs, "job_key", "left")
     reason = (
         F.when(F.col("embedding").isNull(), F.lit("missing"))
         .when(vectors.is_zero(F.col("embedding")), F.lit("zero"))
         .when(F.size("embedding") != F.lit(run.dim), F.lit("width"))
         .when(F.col("last_seen_at") > F.col("vec_at"), F.lit("stale"))
     )
-    return j.select("job_key", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return cands.join(vecs, "job_key", "left").select("job_key", "job_text", reason.alias("reason")).where("reason is not null")
+
+
+def embedding_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings with text that need a vector in the latest run, with the first reason."""
+    t = Tables(spark, tables_dir)
+    run = dense.require_latest_run(t.embedding_runs)
+    return backlog(normalize.posting_view(t.job_store), run, t.job_embeddings).select("job_key", "reason")
+
+
+def refresh_run(spark: SparkSession, view: DataFrame, run: Row, folder: str, created_at: datetime) -> DataFrame:
+    """Encode the backlog of ``run``, merge it into the vector table at ``folder``, and compare coverage.
+
+    Only postings of the backlog are encoded, and only the run's partition is
+    rewritten.  One row each for ``stage`` before and after: the run's vectors,
+    its backlog by reason, and vectors per posting with text.
+    """
+    work = new_work_dir(spark, "refresh")
+    view = write_new(view.where("job_text != ''").select("job_key", "job_text", "last_seen_at"), fresh_path(work, "postings"))
+    waiting = write_new(backlog(view, run, run_vectors.read_vector_table(spark, folder)), fresh_path(work, "backlog"))
+
+    def described(stage: str, missing: DataFrame) -> DataFrame:
+        n = run_vectors.read_vector_table(spark, folder).where(F.col("embedding_run_id") == run.embedding_run_id).count()
+        counts = missing.agg(*[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in ("missing", "zero", "width", "stale")])
+        share = F.try_divide(F.lit(float(n)), F.lit(view.count()))
+        row = counts.select(F.lit(stage).alias("stage"), F.lit(n).cast("long").alias("n_vectors"), "*", share.alias("coverage"))
+        return write_new(row, fresh_path(work, stage))
+
+    before = described("before", waiting)
+    batch = embed_texts_with(waiting, run.model_name).select("job_key", "embedding")
+    run_vectors.upsert_run(spark, folder, batch, run.embedding_run_id, run.model_name, created_at)
+    return before.unionByName(described("after", backlog(view, run, run_vectors.read_vector_table(spark, folder))))
+
+
+def stale_embedding_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            created_at: datetime = datetime(2024, 12, 20, tzinfo=timezone.utc)) -> DataFrame:
+    """Bring the latest run up to date, in a copy of the vector table; its coverage before and after."""
+    t = Tables(spark, tables_dir)
+    run = dense.require_latest_run(t.embedding_runs)
+    folder = os.path.join(out_dir or new_work_dir(spark, "refreshed"), "job_embeddings")
+    run_vectors.copy_vector_table(t.job_embeddings.dropDuplicates(["job_key", "embedding_run_id"]), folder)
+    return refresh_run(spark, normalize.posting_view(t.job_store), run, folder, created_at)
+
+
+def text_semantic_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each search text, the closest postings by an encoder learnt from the postings themselves.
+
+    The postings' vectors are written first, then their run is registered.  The
+    queries are encoded by the model that the run names.
+    """
+    t = Tables(spark, tables_dir)
+    folder = out_dir or new_work_dir(spark, "text-search")
+    view = write_new(normalize.posting_view(t.job_store).where("job_text != ''").select(
+        "job_key", "job_text", "company_name", "title", "primary_location", "is_us"), os.path.join(folder, "postings"))
+    model = f"latent-{uuid.uuid4().hex[:12]}"
+    encoder = latent.fit(view.select("job_text"), "job_text")
+    encoder.write().save(os.path.join(folder, "models", model))
+    runs, _ = run_vectors.register_embedding_run(
+        spark, t.embedding_runs, latent.encode(encoder, view, "job_text"), str(uuid.uuid4()), model, latent.width(encoder),
+        datetime.now(timezone.utc), os.path.join(folder, "job_embeddings"), os.path.join(folder, "embedding_runs"))
+
+    run = dense.require_latest_run(runs.where(F.col("model_name") == model))
+    encoder = latent.load(os.path.join(folder, "models", run.model_name))
+    queries = t.search_queries.withColumn("k", F.coalesce("k", F.lit(DEFAULT_K))).withColumnRenamed("query_id", "query")
+    asked = latent.encode(encoder, queries, "text").select("query", "embedding", "us_only", "role_family", "company", "k")
+    found = spark.read.parquet(os.path.join(folder, "job_embeddings")).where(F.col("embedding_run_id") == run.embedding_run_id)
+    candidates = facets.with_flags(found.select("job_key", "embedding").join(view, "job_key"), "job_key", "embedding")
+    ranked = vector_index.nearest(candidates, asked).withColumnRenamed("query", "query_id")
+    return ranked.join(view, "job_key").select(*RESULT_COLUMNS)
 
 
 def embed_texts_with(texts: DataFrame, model_name: str, text_col: str = "job_text",
@@ -227,8 +274,6 @@ def embed_corpus_with(spark: SparkSession, store: DataFrame, runs: DataFrame, mo
 
     Returns ``(vectors, runs)`` as read back from ``work_dir``.
     """
-    import uuid
-
     run_id = run_id or str(uuid.uuid4())
     created_at = created_at or datetime.now(timezone.utc)
     dim = encoders.model_dim(model_name)

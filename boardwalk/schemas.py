@@ -66,3 +66,20 @@ TABLES = {
     "ingest_runs": INGEST_RUNS,
     "hash_resets": HASH_RESETS,
 }
+
+
+def _declared(fields, optional=()):
+    return T.StructType([T.StructField(n, t, n in optional) for n, t in fields])
+
+
+# The tables that the jobs keep, with their required columns, and how many leading columns are the key.
+KEPT_TABLES = {
+    "jobs_raw": (_declared([(f.name, f.dataType) for f in JOB_STORE], ["url"]), 1),
+    "jobs_normalized": (_declared(
+        [("job_key", S), ("title", S), ("location_raw", S), ("primary_location", S), ("is_us", B),
+         ("description_text", S), ("job_text", S), ("posted_at", TS), ("updated_at", TS)],
+        ["location_raw", "primary_location", "description_text", "posted_at"]), 1),
+    "ingest_runs": (_declared([(f.name, f.dataType) for f in INGEST_RUNS]), 1),
+    "embedding_runs": (_declared([(f.name, f.dataType) for f in EMBEDDING_RUNS]), 1),
+    "job_embeddings": (_declared([(f.name, f.dataType) for f in JOB_EMBEDDINGS]), 2),
+}
