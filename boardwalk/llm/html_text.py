@@ -49,10 +49,17 @@ AROUND = frozenset(
     "sidebar widget nav navbar navigation menu breadcrumb breadcrumbs footer header masthead toolbar share sharing social related recommended newsletter "
     "subscribe subscription signup login search pagination pager copyright contentinfo complementary".split()
 )
+# Names that may as well say what a text is about; such a block stays if it holds prose.
+AMBIGUOUS = frozenset("share sharing social related recommended search alert".split())
+# Classes that begin so describe the layout around a block, not the block.
+LAYOUT = ("has-", "with-", "no-")
 
 LEAST_PARAGRAPH = 25
 SIBLING_SHARE = 0.2
 MOST_LINKS = 0.5
+# A list with this share of link text is a menu.
+MENU_LINKS = 0.9
+SENTENCE_ENDS = (".", "!", "?", ":", "…", "。")
 
 
 def _names(tag: str, attributes: str) -> tuple[set[str], bool]:
@@ -61,7 +68,7 @@ def _names(tag: str, attributes: str) -> tuple[set[str], bool]:
     for name, *value in ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), "".join(value))
     classes = values.get("class", "").lower()
-    named = [classes, values.get("role", "").lower()]
+    named = [" ".join(c for c in classes.split() if not c.startswith(LAYOUT)), values.get("role", "").lower()]
     if tag not in TITLED and "section" not in classes.split():
         named.append(values.get("id", "").lower())
     hidden = "hidden" in values or "hidden" in classes.split() or values.get("aria-hidden", "").lower() == "true" or bool(UNSHOWN.search(values.get("style", "")))
@@ -136,6 +143,13 @@ def _weigh(elements: list[Element]) -> None:
             element.parent.article |= element.article
 
 
+def _prose(element: Element) -> bool:
+    """Whether an element holds a sentence, and more text than links."""
+    if element.size < LEAST_PARAGRAPH or element.linked > MOST_LINKS * element.size:
+        return False
+    return any(text.endswith(SENTENCE_ENDS) for text in _blocks(element))
+
+
 def _surrounds(element: Element, whole: int, inside: bool, readers: frozenset[str]) -> bool:
     """Whether an element belongs to the page rather than to its article.
 
@@ -144,17 +158,33 @@ def _surrounds(element: Element, whole: int, inside: bool, readers: frozenset[st
     most = 2 * (element.size - element.linked) > whole
     if element.hidden or (element.tag in ASIDE and not (element.tag == "form" and most)):
         return True
+    if element.tag in ("ul", "ol") and element.size and element.linked >= MENU_LINKS * element.size:
+        return True
     if element.tag in ("body", "main") or (element.article and element.tag not in ARTICLE):
         return False
     if not readers.isdisjoint(element.names):
         return True
     if element.tag == "header" or "header" in element.names:
         return not (most or (inside and element.titled))
-    return not AROUND.isdisjoint(element.names) and not most
+    around = AROUND.intersection(element.names)
+    return bool(around) and not most and not (around <= AMBIGUOUS and _prose(element))
+
+
+def _own_prose(root: Element, readers: frozenset[str]) -> int:
+    """How much text of a page is neither link nor written by readers."""
+    prose, waiting = root.size - root.linked, [root]
+    while waiting:
+        for part in waiting.pop().parts:
+            if isinstance(part, Element):
+                if readers.isdisjoint(part.names):
+                    waiting.append(part)
+                else:
+                    prose -= part.size - part.linked
+    return prose
 
 
 def _prune(root: Element, readers: frozenset[str]) -> None:
-    whole = root.size - root.linked
+    whole = _own_prose(root, readers)
     waiting = [(root, False)]
     while waiting:
         element, inside = waiting.pop()
@@ -216,8 +246,13 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     best = _best(page, READERS)
-    if not best.points:  # what readers wrote may be all there is
-        best = _best(page, frozenset())
+    if not best.points:
+        whole = best
+        while whole.parent:
+            whole = whole.parent
+        if whole.size > whole.linked:
+            return "\n".join(_blocks(whole))
+        best = _best(page, frozenset())  # what readers wrote is all there is
     within = best
     while within and within.tag not in ARTICLE:
         within = within.parent
@@ -226,14 +261,17 @@ def main_text(page: str | None) -> str:
     if not best.parent:
         return "\n".join(_blocks(best))
 
-    def kept(part: str | Element) -> bool:
+    at = next(k for k, part in enumerate(best.parent.parts) if part is best)
+
+    def kept(k: int, part: str | Element) -> bool:
         if part is best:
             return True
         if isinstance(part, str) or part.linked > MOST_LINKS * part.size:
             return False
-        return part.tag in PROSE or part.titled or part.points >= SIBLING_SHARE * best.points
+        # An article may end in a short block.
+        return part.tag in PROSE or part.titled or part.points >= SIBLING_SHARE * best.points or (k > at and _prose(part))
 
-    return "\n".join(text for part in best.parent.parts if kept(part) for text in _blocks(part))
+    return "\n".join(text for k, part in enumerate(best.parent.parts) if kept(k, part) for text in _blocks(part))
 
 
 def extract(pages: DataFrame, column: str = "html") -> DataFrame:

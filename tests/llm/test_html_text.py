@@ -40,6 +40,16 @@ def test_articles(page, text):
         ),
         (f"<div><p>{PROSE}</p><p>See <a title='the hidden door' href=x>this door</a> now.</p><p hidden>no</p><p class='a hidden'>no</p></div>", f"{PROSE}\nSee this door now."),
         (f"<div id=discussion><p>{PROSE}</p><p>{PROSE}</p></div>", f"{PROSE}\n{PROSE}"),
+        # Long comments below a short article, whose class tells of a sidebar beside it.
+        (f"<div class='content has-sidebar'><p>{PROSE}</p></div><div class=comments>{f'<p>{PROSE} Yes.</p>' * 9}</div>", PROSE),
+        (f"<div class=comments>{f'<p>{PROSE}</p>' * 9}</div><div>Short.</div>", "Short."),
+        (f"<div>{f'<p>{PROSE}</p>' * 9}</div><div>That was all there is to say.</div>", "\n".join([PROSE] * 9 + ["That was all there is to say."])),
+        (
+            f"<article><p>{PROSE}</p><div class='share-price'>The price of a share rose.</div><div class='social history'>Towns grew, says the author.</div>"
+            "<div class='social'><a href=x>Post</a> <a href=y>Send</a></div></article>",
+            f"{PROSE}\nThe price of a share rose.\nTowns grew, says the author.",
+        ),
+        (f"<article><ul><li><a href=x>Home</a><li><a href=y>News</a></ul><p>{PROSE}</p><ul><li>one</ul></article>", f"{PROSE}\none"),
     ],
 )
 def test_text_survives_tags_and_names_of_surroundings(page, text):
