@@ -2,9 +2,8 @@
 
 The likelihood test compares two multinomials over hashed n-grams: a trusted
 target (documents that people marked as good) and the whole raw corpus.  An
-n-gram is the last three characters of a word, which carry inflection and
-punctuation, and whether the word repeats the one before.  A document's log-likelihood ratio, divided by its length, must
-reach a fixed limit.
+n-gram is a whole word, or a word with the one before it.  A document's
+log-likelihood ratio, divided by its length, must reach a fixed limit.
 """
 
 from __future__ import annotations
@@ -22,9 +21,9 @@ SYMBOL = r"[#*$%&|<>]"
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # per cent of words in repeated windows
 WINDOW = 5
-GRAM = 3
-BUCKETS = 4096
-SMOOTHING = 0.5
+BUCKETS = 1 << 16
+# Added to every bucket's count, so that words which few documents have say little.
+SMOOTHING = 2
 # Least mean log-likelihood ratio per word, in nats.
 LIMIT = -0.5
 
@@ -66,9 +65,10 @@ def _let(value: Column, use) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """The bucket of each word's n-gram."""
-    again = lambda w, i: F.coalesce(F.get(words, i - 1) == w, F.lit(False))
-    return F.transform(words, lambda w, i: F.pmod(F.xxhash64(F.right(w, F.lit(GRAM)), again(w, i)), F.lit(BUCKETS)).cast("short"))
+    """The buckets of all words, then those of all words with the one before, from -2^15 on."""
+    bucket = lambda h: (h.bitwiseAND(BUCKETS - 1) - BUCKETS // 2).cast("short")
+    pair = lambda h: F.transform(h, lambda x, i: bucket(F.xxhash64(F.get(h, i - 1), x)))
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.concat(F.transform(h, bucket), pair(h)))
 
 
 def _split(docs: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
     ratios = [0.0] * BUCKETS
     if target_size:
         share = lambda n, size: log((n + SMOOTHING) / (size + SMOOTHING * BUCKETS))
-        ratios = [share(t, target_size) - share(r, raw_size) for t, r in (counts.get(b, (0, 0)) for b in range(BUCKETS))]
+        ratios = [share(t, target_size) - share(r, raw_size) for t, r in (counts.get(b, (0, 0)) for b in range(-BUCKETS // 2, BUCKETS // 2))]
     return F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
 
 
@@ -113,12 +113,13 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         (F.size(F.split("text", SYMBOL, -1)) - 1).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.aggregate(_grams(F.col("words")), F.lit(0.0), lambda s, g: s + F.get(weights, g.cast("int"))).alias("total"),
+        F.aggregate(_grams(F.col("words")), F.lit(0.0), lambda s, g: s + F.get(weights, g.cast("int") + BUCKETS // 2)).alias("total"),
     )
     measured = _split(docs).select("row", "doc_id", F.inline(F.array(counts)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     scored = measured.withColumn("llr", F.col("total") / F.greatest("n_words", F.lit(1))).drop("total").withColumn("base_failed", failed)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= LIMIT))
+    kept = ~F.col("base_failed") & (F.col("llr") >= LIMIT)
+    return scored.withColumn("kept", kept).select(*[c for c in scored.columns if c != "llr"], "kept", "llr")
 
 
 def _trusted(spark: SparkSession, folder: str) -> DataFrame:

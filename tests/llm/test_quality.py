@@ -1,7 +1,10 @@
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
+import xxhash
 
 from boardwalk.llm import quality_model, quality_rules
 
@@ -78,3 +81,32 @@ def test_scores_without_labels_or_rows(spark):
     assert [r.score for r in quality_model.score(docs, none).collect()] == [0.5] * 4
     assert quality_model.score(none, none).count() == 0
     assert quality_rules.judge(none, none).count() == 0
+
+
+def _buckets(words):
+    """The n-gram buckets of a text by the hash function itself."""
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+    hashes = [xxhash.xxh64_intdigest(w.encode(), seed=42) for w in words]
+    pairs = [xxhash.xxh64_intdigest(h.to_bytes(8, "little"), seed=xxhash.xxh64_intdigest(p.to_bytes(8, "little"), seed=42) if p is not None else 42) for p, h in zip([None, *hashes], hashes)]
+    return [signed(h) % quality_rules.BUCKETS for h in hashes + pairs]
+
+
+def test_likelihood_ratio_by_hand_and_junk_with_normal_endings(spark):
+    rng = random.Random(8)
+    stock = [s + e for s in ("walk", "talk", "jump", "paint", "build", "learn") for e in ("ing", "ed", "er", "s")]
+    junk = [s + e for s in ("xqz", "vvk", "zzq", "qxj") for e in ("ing", "ed", "er", "s")]
+    text = lambda words: " ".join(rng.choices(words, k=40))
+    docs = [(k, text(stock)) for k in range(120)] + [(200 + k, text(junk)) for k in range(30)] + [(300, "one " * 100_000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    trusted = range(60)
+    rows = {r.doc_id: r for r in quality_rules.judge(frame, spark.createDataFrame([(k,) for k in trusted], "doc_id long")).collect()}
+    assert list(rows[0].asDict())[-1] == "llr"
+
+    grams = {k: Counter(_buckets(t.split())) for k, t in docs}
+    raw, target = sum(grams.values(), Counter()), sum((grams[k] for k in trusted), Counter())
+    share = lambda counts, b: math.log((counts[b] + quality_rules.SMOOTHING) / (counts.total() + quality_rules.SMOOTHING * quality_rules.BUCKETS))
+    for k, t in docs:
+        assert abs(rows[k].llr - sum(n * (share(target, b) - share(raw, b)) for b, n in grams[k].items()) / len(t.split())) < 1e-4
+    clean = [r for k, r in rows.items() if k < 200 and not r.base_failed]
+    assert len(clean) > 60 and all(r.kept for r in clean)
+    assert not any(r.kept for k, r in rows.items() if k >= 200)
