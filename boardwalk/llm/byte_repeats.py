@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.llm import words as W
-from boardwalk.llm.repeats import Windows, covered, with_passages
+from boardwalk.llm.repeats import Windows, covered, unpacked, with_passages
 from boardwalk.sources.tables import table_path
 
 WINDOW = 50
@@ -54,7 +54,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.chunks(batches, "text"):
+        for batch in W.chunks(unpacked(batches), "text"):
             raw, offsets = W.utf8(batch.column("text"))
             gone = covered(batch, offsets)
             begins = gone.copy()

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ REMEMBERED_BYTES = 32 << 20
 ANCHOR_BITS = np.uint64(2**64 - 2**16)
 # Stretches in a block, on average.
 BLOCK = 8
+# Texts that are expanded together.
+UNPACKED_ROWS = 256
 
 # For the texts of a batch: each window's anchor, the row and place of each
 # window, and the content of all windows, ``stride`` bytes apart.
@@ -187,8 +190,27 @@ def _versions(column: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint32, len(column)).view(np.int32)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress every text, so that less of it crosses the shuffle."""
+    compress = zstandard.ZstdCompressor().compress
+    for batch in W.chunks(batches, "text"):
+        texts = [None if text is None else compress(text) for text in batch.column("text").cast(pa.large_binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches with the ``text`` again instead of ``packed``."""
+    expand = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        at = batch.schema.get_field_index("packed")
+        for start in range(0, batch.num_rows, UNPACKED_ROWS):
+            part = batch.slice(start, UNPACKED_ROWS)
+            texts = pa.array([None if text is None else expand(text) for text in part.column(at).to_pylist()], pa.large_binary())
+            yield part.set_column(at, "text", pa.LargeStringArray.from_buffers(len(texts), *texts.buffers()[1:], texts.buffers()[0]))
+
+
 def with_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.ndarray]], window: int, stride: int, width: int) -> DataFrame:
-    """``doc_id``, ``text`` and the ``passages`` that repeat windows of earlier documents.
+    """``doc_id``, ``packed`` text (see ``unpacked``) and the ``passages`` that repeat windows of earlier documents.
 
     ``find`` gives the windows of a text column and the bytes that hold their
     content.  Rows with a null id take no part; rows with one id are one document.
@@ -214,7 +236,7 @@ def with_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, int] = {}
         remembered = 0
-        for batch in W.chunks((b.filter(b.column("shared").is_valid()) for b in batches), "text"):
+        for batch in W.chunks(unpacked(b.filter(b.column("shared").is_valid()) for b in batches), "text"):
             found, raw = located(batch)
             first_of, block, _ = _blocks(found, raw)
             anchor, row, start, n, begin, end = found
@@ -247,11 +269,13 @@ def with_passages(docs: DataFrame, find: Callable[[pa.Array], tuple[Windows, np.
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     told = texts.where("doc_id is not null").mapInArrow(anchors, KEYS).repartition("anchor").sortWithinPartitions("anchor", "more", "doc_id")
-    lists = told.mapInArrow(_shared, SHARED).groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    around = texts.join(lists, "doc_id", "left").mapInArrow(stretches, STRETCHES)
+    # Few anchors of a document are in one partition, so rows are moved as they are before they are grouped.
+    lists = told.mapInArrow(_shared, SHARED).repartition("doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    packed = texts.mapInArrow(_packed, "doc_id long, packed binary")
+    around = packed.join(lists, "doc_id", "left").mapInArrow(stretches, STRETCHES)
     met = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve(stride, width, window), REMOVED)
-    found = met.groupBy("doc_id").agg(F.collect_set(F.struct("version", "begin", "end")).alias("passages"))
-    return texts.join(found, "doc_id", "left")
+    found = met.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("version", "begin", "end")).alias("passages"))
+    return packed.join(found, "doc_id", "left")
 
 
 def covered(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
