@@ -2,9 +2,10 @@
 
 Packing is hierarchical.  Every partition places its pieces best-fit, longest
 first.  Sequences that are nearly full are final.  The others become items of
-the next round, where several groups meet in one task, until one group is left
-or more merging would overfill a task.  Only lengths and ids travel; token ids
-are summed up by a checksum where the text is.
+the next round, dealt anew to fewer groups, until one group is left or as few as
+tasks can hold.  Such groups are large and hold a like mix of lengths, so merging
+them further would save at most a few sequences each.  Only lengths and ids
+travel; token ids are summed up by a checksum where the text is.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ END_OF_TEXT = 1
 # Text and distinct words that are tokenized together.
 TOKENIZED_BYTES = 4 << 20
 ENCODED_WORDS = 20_000
-# Groups that meet in one task of the next round, and the pieces such a task may hold.
+# How many times fewer groups the next round has, and the pieces that a group may hold on average.
 FAN_IN = 8
 TASK_PIECES = 1_000_000
 LETTER = np.isin(np.arange(256), list(string.ascii_lowercase.encode()))
@@ -182,17 +183,6 @@ def _next_round(stage: int, capacity: int, slack: int) -> Callable[[pd.DataFrame
     return lambda items: _place(items, int(items["group"].iloc[0]), stage, capacity, slack)
 
 
-def _merged_groups(placed: DataFrame, most: int) -> dict[int, int]:
-    """Which groups with open sequences meet next: neighbours, while a task can hold them."""
-    sizes = sorted(placed.where("open").groupBy("group").count().collect())
-    merged, target, held, members = {}, -1, 0, 0
-    for group, size in sizes:
-        if target < 0 or members == FAN_IN or held + size > most:
-            target, held, members = target + 1, 0, 0
-        merged[group], held, members = target, held + size, members + 1
-    return merged
-
-
 def pack(pieces: DataFrame, capacity: int = CAPACITY, slack: int = 4, most: int = TASK_PIECES) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
@@ -211,14 +201,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, slack: int = 4, most: int
 
     placed = write_new(pieces.mapInPandas(first, PLACED), fresh_path(folder, "placed"))
     final, stage = [placed.where("not open")], 0
-    while True:
-        merged = _merged_groups(placed, most)
-        if len(set(merged.values())) == len(merged):
+    groups = placed.where("open").agg(F.count_distinct("group")).first()[0]
+    while groups > 1:
+        merged = max(-(-groups // FAN_IN), -(-placed.where("open").count() // most))
+        if stage and merged >= groups:
             break
-        stage += 1
-
-        groups = F.create_map(*[F.lit(x) for pair in merged.items() for x in pair])
-        waiting = placed.where("open").withColumn("group", groups[F.col("group")])
+        stage, groups = stage + 1, merged
+        # Sequences are dealt by hash, so groups are of one size and alike in their lengths.
+        waiting = placed.where("open").withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)).cast("int"))
         placed = write_new(waiting.groupBy("group").applyInPandas(_next_round(stage, capacity, slack), PLACED), fresh_path(folder, "placed"))
         final.append(placed.where("not open"))
     final.append(placed.where("open"))

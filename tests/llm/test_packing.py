@@ -44,6 +44,19 @@ def test_rounds_stop_when_a_task_is_full(spark):
     assert len({r.sequence_id for r in rows}) == len(rows) == 200
 
 
+def test_many_groups_that_no_task_holds_together(spark):
+    length = "1 + pmod(xxhash64(id), 400) as length"
+    pieces = spark.range(0, 10_000, 1, 100).selectExpr("id as doc_id", "0 as piece", "0L as start", length, "0L as ids_crc32")
+    rows = packing.pack(pieces, capacity=1000, most=300).collect()
+    assert len(rows) == len({r.doc_id for r in rows}) == 10_000
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 1000
+    assert len(ends) <= 1.01 * sum(ends.values()) / 1000
+
+
 def test_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, vocabulary).count() == 0
