@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwalk.operators import alerts, changes, maintenance, normalize, ranking, runstats, tfidf
+from boardwalk.operators import alerts, changes, drift, maintenance, normalize, ranking, runstats, tfidf, trends
 from boardwalk.operators.common import run_order
 from boardwalk.plans import ingest, lexical
 from boardwalk.plans.storage import fresh_path, write_new
@@ -52,6 +52,12 @@ class History:
         old = normalize.posting_view(self.store).select(*changes.NORM_COLUMNS)
         return changes.merge_normalized(old, changes.latest_sightings(self.sightings))
 
+    def merged(self) -> tuple[DataFrame, DataFrame]:
+        """Both posting tables after all sightings.  Bodies are parsed once, for the latest sightings, which are written."""
+        latest = write_new(changes.latest_sightings(self.sightings), new_work_dir(self.spark, "latest-sightings"))
+        old = normalize.posting_view(self.store).select(*changes.NORM_COLUMNS)
+        return changes.merge_raw(self.store, latest), changes.merge_normalized(old, latest)
+
 
 def detect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sighting classified as new, updated or unchanged."""
@@ -140,10 +146,8 @@ def deactivate_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_postings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings first seen per UTC day and company, with how many are US."""
-    h = History(spark, tables_dir)
-    raw = h.merged_raw().select("job_key", "company_slug", "first_seen_at")
-    norm = h.merged_normalized().select("job_key", "is_us")
-    return raw.join(norm, "job_key", "left").groupBy(
+    raw, norm = History(spark, tables_dir).merged()
+    return raw.select("job_key", "company_slug", "first_seen_at").join(norm.select("job_key", "is_us"), "job_key", "left").groupBy(
         F.to_date("first_seen_at").alias("day"), "company_slug").agg(
         F.count("*").alias("n_new"), F.count_if(F.coalesce("is_us", F.lit(False))).alias("n_us"))
 
@@ -229,7 +233,23 @@ def saved_index_search(spark: SparkSession, tables_dir: str, work_dir: str | Non
     folder = work_dir or new_work_dir(spark, "saved-index")
     index_dir = os.path.join(folder, "index")
     tfidf.save_index(tfidf.build_index(lexical.corpus_from_store(h.store)), index_dir)
-    raw = write_new(h.merged_raw(), os.path.join(folder, "jobs_raw"))
-    normalized = write_new(h.merged_normalized(), os.path.join(folder, "jobs_normalized"))
+    raw, normalized = h.merged()
+    raw = write_new(raw, os.path.join(folder, "jobs_raw"))
+    normalized = write_new(normalized, os.path.join(folder, "jobs_normalized"))
     ranked = lexical.ranked_with(tfidf.load_index(spark, index_dir), h.t.search_queries)
     return lexical.ranked_output(ranking.hydrate_from(ranked, raw, normalized))
+
+
+def term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the share of newly listed postings that mention each term, and its change."""
+    raw, normalized = History(spark, tables_dir).merged()
+    month = F.trunc("first_seen_at", "month").alias("month")
+    postings = normalized.where("job_text != ''").select("job_key", "job_text").join(raw.select("job_key", month), "job_key")
+    return trends.term_trends(write_new(postings.select("month", "job_text"), new_work_dir(spark, "listed")))
+
+
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload fields and their types per board and run, beside the board's run before."""
+    h = History(spark, tables_dir)
+    payloads = write_new(feeds.board_feed_scan(h.responses).select("slug", "run_id", "payload"), new_work_dir(spark, "payloads"))
+    return drift.schema_drift(payloads, h.runs)

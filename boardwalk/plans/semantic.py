@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boardwalk.functions import encoders, vectors
-from boardwalk.operators import dense, facets, latent, normalize, ranking, vector_index
+from boardwalk.operators import dense, facets, families, latent, normalize, ranking, topics, vector_index
 from boardwalk.operators.tfidf import DEFAULT_K
 from boardwalk.plans import lexical
 from boardwalk.plans import vectors as run_vectors
@@ -61,10 +61,25 @@ def approx_semantic_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _nearest(spark, t.embedding_runs, t.job_embeddings, t.job_store, t.search_queries, t.query_vectors, True)
 
 
+def _usable_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest run's vectors that have its width and a direction, with posting metadata."""
+    return join_run_embeddings(spark, tables_dir).where((F.size("embedding") == F.col("dim")) & ~vectors.is_zero(F.col("embedding")))
+
+
 def similar_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 postings most similar to each embedded posting, by the latest run's vectors."""
-    found = join_run_embeddings(spark, tables_dir).where((F.size("embedding") == F.col("dim")) & ~vectors.is_zero(F.col("embedding")))
-    return vector_index.similar(write_new(found.select("job_key", "embedding"), new_work_dir(spark, "vectors")))
+    found = _usable_vectors(spark, tables_dir).select("job_key", "embedding")
+    return vector_index.similar(write_new(found, new_work_dir(spark, "vectors")))
+
+
+def suggest_role_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each role family is for each embedded posting, and which ones its title does not tell."""
+    return families.suggest(_usable_vectors(spark, tables_dir).select("job_key", "title", "embedding"))
+
+
+def posting_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic of each embedded posting, by the latest run's vectors."""
+    return topics.topics(_usable_vectors(spark, tables_dir).select("job_key", "title", "embedding"))
 
 
 def compare_search(spark: SparkSession, tables_dir: str) -> DataFrame:
