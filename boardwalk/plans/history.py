@@ -98,15 +98,10 @@ def ingest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     stats = runstats.company_stats(h.outcomes, classified, h.registry)
     rows = write_new(runstats.report_rows(totals, stats), fresh_path(folder, "rows"))
     now = ingest.utc_now()
-    paths = []
-    for r in rows.select("run_id").collect():
-        one = rows.where(F.col("run_id") == r.run_id)
-        paths.append((r.run_id, ingest.write_report(spark, one, now, now,
-                                                    fresh_path(folder, f"run_id={r.run_id}"))))
-    path_df = spark.createDataFrame(paths or [("", "")], "run_id string, report_path string")
-    return rows.join(path_df, "run_id").select(
+    path = ingest.write_reports(rows, now, now, fresh_path(folder, "reports"))
+    return rows.select(
         "run_id", "jobs_fetched", "jobs_new", "jobs_updated", "errors", "n_companies", "n_failed_companies",
-        "report_path")
+        path.alias("report_path"))
 
 
 def ingest_boards(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
