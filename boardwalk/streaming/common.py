@@ -11,10 +11,15 @@ from boardwalk import schemas
 from boardwalk.plans.storage import exists
 
 
-def landed_responses(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed responses as a stream, one or more landed files per micro-batch."""
+# Landed files that a micro-batch takes, in bytes.  Every batch has a fixed cost and some rewrite
+# their table, so a backlog of many small files must not be worked off file by file.
+BATCH_BYTES = 256 << 20
+
+
+def landed_responses(spark: SparkSession, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Landed responses as a stream, as many landed files per micro-batch as ``batch_bytes`` hold, at least one."""
     return (spark.readStream.schema(schemas.BOARD_RESPONSES)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(landing_dir))
 
 

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from boardwalk.operators import changes, normalize
 from boardwalk.plans.storage import fresh_path, write_new
 from boardwalk.sources import feeds
-from boardwalk.streaming.common import CommitLog, distinct_landings, landed_responses, run_to_end
+from boardwalk.streaming.common import BATCH_BYTES, CommitLog, distinct_landings, landed_responses, run_to_end
 
 DAY_ALLOWANCE_HOURS = 24
 
 
-def dedupe_landed_responses(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def dedupe_landed_responses(spark: SparkSession, landing_dir: str, work_dir: str,
+                            batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Pass each landed response on exactly once; returns the de-duplicated output table.
 
     The file sink and the checkpoint make the output exactly-once across restarts.
     """
     out = os.path.join(work_dir, "responses")
-    query = (distinct_landings(landed_responses(spark, landing_dir)).writeStream
+    query = (distinct_landings(landed_responses(spark, landing_dir, batch_bytes)).writeStream
              .format("parquet")
              .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
              .trigger(availableNow=True)
@@ -77,7 +78,7 @@ def _merge_stream_batch(state: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, boards: DataFrame, store: DataFrame,
-                  work_dir: str) -> DataFrame:
+                  work_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep the posting table current as responses land; returns the table after the last batch.
 
     Each micro-batch quarantines its failed responses, merges its sightings
@@ -102,7 +103,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, boards: DataFrame, stor
         write_new(_merge_stream_batch(state, latest), path)
         log.commit(batch_id, path, failed)
 
-    run_to_end(distinct_landings(landed_responses(spark, landing_dir)),
+    run_to_end(distinct_landings(landed_responses(spark, landing_dir, batch_bytes)),
                os.path.join(work_dir, "checkpoint"), handle)
     last = log.latest()
     table = spark.read.parquet(last.path) if last is not None else _initial_state(store)
@@ -116,7 +117,7 @@ def quarantined_responses(spark: SparkSession, work_dir: str) -> DataFrame | Non
 
 
 def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
-                           allowance_hours: int = DAY_ALLOWANCE_HOURS) -> DataFrame:
+                           allowance_hours: int = DAY_ALLOWANCE_HOURS, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Responses, failures and sightings per fetch day and slug, late landings left out.
 
     A response is late when an earlier response in stream order was fetched
@@ -155,7 +156,7 @@ def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
             write_new(closing, fresh_path(emitted, f"batch-{batch_id:06d}"))
         log.commit(batch_id, path, None if new_max is None else str(new_max))
 
-    run_to_end(distinct_landings(landed_responses(spark, landing_dir)),
+    run_to_end(distinct_landings(landed_responses(spark, landing_dir, batch_bytes)),
                os.path.join(work_dir, "checkpoint"), handle)
     if not log.paths():
         return spark.createDataFrame([], "day date, slug string, n_responses long, n_failed long, n_sightings long")
@@ -164,7 +165,8 @@ def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
         F.sum("n_kept").cast("long").alias("n_sightings"))
 
 
-def board_error_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def board_error_stream(spark: SparkSession, landing_dir: str, work_dir: str,
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Alerts for boards whose fetch failed in two consecutive runs with responses.
 
     The per-(slug, run) outcomes seen so far are the state.  Each batch
@@ -205,7 +207,7 @@ def board_error_stream(spark: SparkSession, landing_dir: str, work_dir: str) ->
         write_new(fresh, path)
         log.commit(batch_id, path, seen_path)
 
-    run_to_end(distinct_landings(landed_responses(spark, landing_dir)),
+    run_to_end(distinct_landings(landed_responses(spark, landing_dir, batch_bytes)),
                os.path.join(work_dir, "checkpoint"), handle)
     last = log.latest()
     if last is None:

@@ -61,3 +61,26 @@ def test_late_landing_of_another_board_reorders_alerts(spark, tmp_path):
     assert [tuple(r) for r in jobs.board_error_stream(spark, landing, work).collect()] == [("x", "B", "A")]
     _land(spark, landing, (3, "B", "y", 1, 200))
     assert [tuple(r) for r in jobs.board_error_stream(spark, landing, work).collect()] == [("x", "A", "B")]
+
+
+def test_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _land(spark, landing, *[(n, "AB"[n // 4], "xy"[n % 2], 2 + n, 500) for n in range(8)])
+    assert [tuple(r) for r in jobs.board_error_stream(spark, landing, work).orderBy("slug").collect()] == [
+        ("x", "B", "A"), ("y", "B", "A")]
+    assert len(CommitLog(spark, f"{work}/commits").paths()) == 1
+
+
+def test_results_do_not_depend_on_batches(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, (1, "A", "x", 2, 500), (2, "A", "y", 3, 200), (1, "A", "x", 2, 500), (3, "B", "x", 5, 500))
+    boards = spark.createDataFrame([(1, "x", "X")], schemas.BOARDS)
+    store = spark.createDataFrame([], schemas.JOB_STORE)
+    for name, job in {
+        "errors": lambda work, size: jobs.board_error_stream(spark, landing, work, batch_bytes=size),
+        "daily": lambda work, size: jobs.daily_sightings_stream(spark, landing, work, batch_bytes=size),
+        "ingest": lambda work, size: jobs.ingest_stream(spark, landing, boards, store, work, batch_bytes=size),
+    }.items():
+        one, many = (job(str(tmp_path / f"{name}-{size}"), size).collect() for size in (1 << 20, 1))
+        assert one and sorted(one) == sorted(many)
+        assert len(CommitLog(spark, str(tmp_path / f"{name}-1/commits")).paths()) > 1
