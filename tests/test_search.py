@@ -129,6 +129,26 @@ def test_fixture_scores(spark):
     assert sorted(r.term for r in capped.vocabulary.collect()) == ["data", "spark"]
 
 
+def test_blocks_keep_the_best_scores_of_each_query(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "BLOCK", 10)
+    corpus = spark.createDataFrame([(f"d{n:02d}", "data " * (n % 4) + "sales spark") for n in range(40)], "job_key string, job_text string")
+    index = tfidf.build_index(corpus)
+    q = spark.createDataFrame([(1, "data", 3), (2, "spark data", 3), (3, "unknown", 3)], "query_id long, text string, k int")
+    vectors = tfidf.query_vectors(index, q)
+    every, few = tfidf.scores(index, vectors), tfidf.scores(index, vectors, most=3)
+    assert every.count() == 30 + 40
+    assert few.count() < every.count()
+    best = [sorted(map(tuple, tfidf.top_k(found, q, "job_key").collect())) for found in (every, few)]
+    assert best[0] == best[1] and len(best[0]) == 6
+
+
+def test_term_counts_add_up_texts_of_one_id(spark):
+    corpus = spark.createDataFrame([("d1", "data engineer data"), ("d1", "data"), ("d2", ""), ("d3", None)],
+                                   "job_key string, job_text string")
+    got = {(r.job_key, r.term): r["count"] for r in tfidf.term_counts(corpus).collect()}
+    assert got == {("d1", "data"): 3, ("d1", "engineer"): 1, ("d1", "data engineer"): 1, ("d1", "engineer data"): 1}
+
+
 def test_facet_predicate_ignores_unknown_family():
     assert str(facets.facet_predicate(us_only=False, role_family="ds", company="(All)")) == str(
         facets.facet_predicate(us_only=False, role_family=None, company=None))
