@@ -81,7 +81,8 @@ def tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_with(index: tfidf.TfidfIndex, queries: DataFrame) -> DataFrame:
     """Top k indexed postings per query, zero scores included."""
-    scored = tfidf.scores(index, tfidf.query_vectors(index, queries))
+    most = queries.agg(F.max(F.coalesce("k", F.lit(tfidf.DEFAULT_K)))).first()[0] or 1
+    scored = tfidf.scores(index, tfidf.query_vectors(index, queries), most=max(most, 1))
     return tfidf.top_k(scored, queries, index.id_col, pad_ids=index.keys)
 
 
