@@ -26,3 +26,20 @@ def test_a_run_is_registered_once(spark, tmp_path):
         assert (found, runs.count()) == (rejected, 1)
     assert spark.read.parquet(str(tmp_path / "runs0-rejected")).first().rejected == 1
     assert not (tmp_path / "vectors1").exists()
+
+
+def test_pair_scores_come_in_bounded_batches(monkeypatch):
+    from types import SimpleNamespace
+
+    import numpy as np
+    import pyarrow as pa
+
+    from boardwalk.operators import dense
+
+    monkeypatch.setattr(dense, "BLOCK_ENTRIES", 4)
+    vectors = pa.RecordBatch.from_arrays([pa.array(["a", "b", "c"]), pa.array([[1.0, 0.0], [0.0, 0.0], [0.0, 2.0]], pa.list_(pa.float32()))],
+                                         ["job_key", "embedding"])
+    queries = SimpleNamespace(value=(np.array([1, 2]), np.array([[1.0, 0.0], [0.0, 1.0]])))
+    out = list(dense._pairs(queries)([vectors]))
+    assert [b.num_rows for b in out] == [4, 2]
+    assert [r["score"] for b in out for r in b.to_pylist()] == [1.0, 0.0, None, None, 0.0, 1.0]
