@@ -74,3 +74,12 @@ def test_approximate_search_finds_most_of_the_exact_lists(spark, folder):
         for key in rows.keys() & exact[q].keys():
             a, b = rows[key][1], exact[q][key][1]
             assert a is b is None or abs(a - b) < 1e-6
+
+
+def test_ranking_all_lists_leaves_vectors_out(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "COMPARED", 4)
+    rows = spark.createDataFrame([(n, [1.0, float(n)]) for n in range(5)], "query int, embedding array<float>")
+    index = vector_index.VectorIndex(np.array([[1.0, 0.0], [0.0, 1.0]]), 1)
+    got = vector_index.assign(rows, index, 2, keep=False)
+    assert got.columns == ["query", "list", "place"]
+    assert {(r.query, r.list) for r in got.where("place = 0").collect()} == {(0, 0), (1, 0), (2, 1), (3, 1), (4, 1)}
