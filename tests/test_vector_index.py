@@ -83,3 +83,12 @@ def test_ranking_all_lists_leaves_vectors_out(spark, monkeypatch):
     got = vector_index.assign(rows, index, 2, keep=False)
     assert got.columns == ["query", "list", "place"]
     assert {(r.query, r.list) for r in got.where("place = 0").collect()} == {(0, 0), (1, 0), (2, 1), (3, 1), (4, 1)}
+
+
+def test_similar_search_asks_each_vector_once(spark, monkeypatch):
+    asked, search = [], vector_index.search
+    monkeypatch.setattr(vector_index, "search", lambda vectors, probes: asked.append(probes.count()) or search(vectors, probes))
+    matrix = np.random.default_rng(5).normal(size=(400, 8))
+    frame = spark.createDataFrame([(f"k{i:03d}", v.tolist()) for i, v in enumerate(matrix)], VECTORS)
+    assert vector_index.similar(frame, 5).count() == 2000
+    assert asked == [400]
