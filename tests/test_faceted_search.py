@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from boardwalk.operators import faceted, tfidf
 from boardwalk.plans import browse, lexical
 from boardwalk.sources.tables import Tables
 from tests.conftest import data_dir
@@ -54,3 +55,20 @@ def test_us_only_queries_get_their_plain_list(spark):
     ids = {r.query_id for r in plain.collect()}
     rows = lambda df: sorted((r.query_id, r.rank, r.job_key, round(r.score, 9)) for r in df.collect() if r.query_id in ids)
     assert ids and rows(lexical.faceted_tfidf_search(spark, d)) == rows(lexical.tfidf_search(spark, d))
+
+
+def test_only_weights_of_asked_terms_are_moved(spark, monkeypatch):
+    moved, scores = [], tfidf.scores
+
+    def seen(index, asked, **how):
+        moved.extend(r.term.split(" ", 1)[1] for r in index.weights.collect())
+        return scores(index, asked, **how)
+
+    monkeypatch.setattr(tfidf, "scores", seen)
+    view = spark.createDataFrame([(f"x:{n}", "engineer for spark jobs", "X", "Engineer", n > 1) for n in range(4)],
+                                 "job_key string, job_text string, company_name string, title string, is_us boolean")
+    queries = spark.createDataFrame([(1, "spark", 9, True, "(All)", "X")],
+                                    "query_id long, text string, k int, us_only boolean, role_family string, company string")
+    found = sorted((r["rank"], r.job_key) for r in faceted.search(view, queries).collect())
+    assert found == [(1, "x:2"), (2, "x:3")]
+    assert moved == ["spark", "spark"]
