@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwalk.functions.terms import tokens
+from boardwalk.plans.storage import write_new
+from boardwalk.session import new_work_dir
 
 # Tokens that count, whose covariance must fit on the driver, and the width of a vector.
 VOCABULARY, WIDTH = 1024, 128
@@ -23,10 +25,14 @@ def _with_tokens(texts: DataFrame, column: str) -> DataFrame:
 
 
 def fit(texts: DataFrame, column: str, vocabulary: int = VOCABULARY, width: int = WIDTH) -> PipelineModel:
-    """Learn an encoder from all rows of ``texts``; one must have a token."""
+    """Learn an encoder from all rows of ``texts``; one must have a token.
+
+    The counts are written to a work folder, so later steps do not read the texts again.
+    """
     rows = _with_tokens(texts, column)
     counted = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocabulary).fit(rows)
-    rows, width = counted.transform(rows), min(width, len(counted.vocabulary))
+    rows = write_new(counted.transform(rows).select("counts"), new_work_dir(texts.sparkSession, "token-counts"))
+    width = min(width, len(counted.vocabulary))
     weighed = IDF(inputCol="counts", outputCol="weighed").fit(rows)
     scaled = Normalizer(inputCol="weighed", outputCol="scaled")
     projected = PCA(inputCol="scaled", outputCol="latent", k=width).fit(scaled.transform(weighed.transform(rows)))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardwalk.functions.encoders import HashingEncoder
+from boardwalk.operators import latent
 from boardwalk.plans import browse, semantic, vectors
 from boardwalk.sources.tables import Tables
 from tests.conftest import data_dir
@@ -61,3 +62,15 @@ def test_refresh_encodes_the_backlog_only(spark, folder, tmp_path):
             assert r.created_at.replace(tzinfo=None) == created and r.created_at.tzinfo in (None, timezone.utc)
         else:
             assert r == old[r.job_key, r.embedding_run_id]
+
+
+def test_learning_reads_the_texts_twice(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        seen.add(1)
+        return text
+
+    rows = spark.createDataFrame([(f"data engineer spark number{n % 3}",) for n in range(12)], "text string")
+    latent.fit(rows.select(F.udf(read, "string").asNondeterministic()("text").alias("text")), "text", 10, 2)
+    assert seen.value == 24
