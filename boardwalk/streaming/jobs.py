@@ -126,6 +126,7 @@ def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
     table holds every day counted so far.
     """
     log = CommitLog(spark, os.path.join(work_dir, "commits"))
+    outcomes = os.path.join(work_dir, "outcomes")
     counted = os.path.join(work_dir, "counted")
     emitted = os.path.join(work_dir, "emitted")
 
@@ -137,7 +138,10 @@ def daily_sightings_stream(spark: SparkSession, landing_dir: str, work_dir: str,
             return
         last = log.latest()
         seen_max = int(last.value) if last is not None and last.value is not None else None
-        o = feeds.response_outcomes(batch).select("*", F.unix_micros("fetched_at").alias("t"))
+        # Written once, as both the counts and the newest fetch time are read from it.
+        o = write_new(feeds.response_outcomes(batch).select(
+            "response_id", "landed_at", "fetched_at", F.unix_micros("fetched_at").alias("t"), "slug", "failed", "n_kept"),
+            fresh_path(outcomes, f"batch-{batch_id:06d}"))
         w = Window.orderBy("landed_at", "response_id").rowsBetween(Window.unboundedPreceding, -1)
         before = F.greatest(F.max("t").over(w), F.lit(seen_max).cast("long"))
         kept = o.select("*", before.alias("max_before")).where(
