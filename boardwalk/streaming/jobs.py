@@ -96,11 +96,15 @@ def ingest_stream(spark: SparkSession, landing_dir: str, boards: DataFrame, stor
         last = log.latest()
         state = spark.read.parquet(last.path) if last is not None else _initial_state(store)
         failed = fresh_path(quarantine, f"batch-{batch_id:06d}")
-        write_new(feeds.quarantine(feeds.checked_responses(batch)), failed)
-        sightings = normalize.normalize_sightings(feeds.scan_sightings(batch), registry)
-        latest = changes.latest_sightings(sightings)
         path = fresh_path(tables, f"batch-{batch_id:06d}")
-        write_new(_merge_stream_batch(state, latest), path)
+        # Both writes read the batch.  Unless it is kept, each of them de-duplicates it anew.
+        batch.persist()
+        try:
+            write_new(feeds.quarantine(feeds.checked_responses(batch)), failed)
+            sightings = normalize.normalize_sightings(feeds.scan_sightings(batch), registry)
+            write_new(_merge_stream_batch(state, changes.latest_sightings(sightings)), path)
+        finally:
+            batch.unpersist()
         log.commit(batch_id, path, failed)
 
     run_to_end(distinct_landings(landed_responses(spark, landing_dir, batch_bytes)),

@@ -86,7 +86,7 @@ def test_results_do_not_depend_on_batches(spark, tmp_path):
         assert len(CommitLog(spark, str(tmp_path / f"{name}-1/commits")).paths()) > 1
 
 
-@pytest.mark.parametrize("name", ["daily"])
+@pytest.mark.parametrize("name", ["daily", "ingest"])
 def test_each_landed_row_is_read_once(spark, tmp_path, monkeypatch, name):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     _land(spark, landing, (1, "A", "x", 2, 500), (2, "A", "y", 3, 200), (3, "B", "x", 5, 200))
