@@ -87,20 +87,20 @@ def test_results_do_not_depend_on_batches(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["daily", "ingest"])
-def test_each_landed_row_is_read_once(spark, tmp_path, monkeypatch, name):
+def test_each_batch_is_deduplicated_once(spark, tmp_path, monkeypatch, name):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     _land(spark, landing, (1, "A", "x", 2, 500), (2, "A", "y", 3, 200), (3, "B", "x", 5, 200))
-    read, landed = spark.sparkContext.accumulator(0), jobs.landed_responses
+    passed, distinct = spark.sparkContext.accumulator(0), jobs.distinct_landings
 
     def counted(batches):
         for batch in batches:
-            read.add(batch.num_rows)
+            passed.add(batch.num_rows)
             yield batch
 
-    monkeypatch.setattr(jobs, "landed_responses", lambda *args: landed(*args).mapInArrow(counted, schemas.BOARD_RESPONSES))
+    monkeypatch.setattr(jobs, "distinct_landings", lambda stream: distinct(stream).mapInArrow(counted, schemas.BOARD_RESPONSES))
     if name == "daily":
         assert jobs.daily_sightings_stream(spark, landing, work).count() == 3
     else:
         boards, store = spark.createDataFrame([(1, "x", "X")], schemas.BOARDS), spark.createDataFrame([], schemas.JOB_STORE)
         assert jobs.ingest_stream(spark, landing, boards, store, work).count() == 2
-    assert read.value == 3
+    assert passed.value == 3
