@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from boardwalk.plans.storage import exists
 # Landed files that a micro-batch takes, in bytes.  Every batch has a fixed cost and some rewrite
 # their table, so a backlog of many small files must not be worked off file by file.
 BATCH_BYTES = 256 << 20
+# Most partitions of a stream's state.  Each is loaded and committed in every micro-batch, however few ids it has.
+STATE_PARTITIONS = 24
 
 
 def landed_responses(spark: SparkSession, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -28,12 +31,28 @@ def distinct_landings(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["response_id"])
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, most: int = STATE_PARTITIONS) -> Iterator[None]:
+    """Streams started inside keep their state in at most ``most`` partitions; the session's setting comes back.
+
+    A checkpoint fixes their number, so a restarted stream stays with the one it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_to_end(stream: DataFrame, checkpoint_dir: str, handler: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
+    writer = (stream.writeStream.foreachBatch(handler)
+              .option("checkpointLocation", checkpoint_dir)
+              .trigger(availableNow=True))
+    with state_partitions(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardwalk.operators import changes, normalize
 from boardwalk.plans.storage import fresh_path, write_new
 from boardwalk.sources import feeds
-from boardwalk.streaming.common import BATCH_BYTES, CommitLog, distinct_landings, landed_responses, run_to_end
+from boardwalk.streaming.common import BATCH_BYTES, CommitLog, distinct_landings, landed_responses, run_to_end, state_partitions
 
 DAY_ALLOWANCE_HOURS = 24
 
@@ -22,11 +22,12 @@ def dedupe_landed_responses(spark: SparkSession, landing_dir: str, work_dir: str
     The file sink and the checkpoint make the output exactly-once across restarts.
     """
     out = os.path.join(work_dir, "responses")
-    query = (distinct_landings(landed_responses(spark, landing_dir, batch_bytes)).writeStream
-             .format("parquet")
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-             .trigger(availableNow=True)
-             .start(out))
+    writer = (distinct_landings(landed_responses(spark, landing_dir, batch_bytes)).writeStream
+              .format("parquet")
+              .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+              .trigger(availableNow=True))
+    with state_partitions(spark):
+        query = writer.start(out)
     query.awaitTermination()
     return spark.read.parquet(out)
 

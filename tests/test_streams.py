@@ -6,7 +6,7 @@ import pytest
 
 from boardwalk import schemas
 from boardwalk.streaming import jobs
-from boardwalk.streaming.common import CommitLog
+from boardwalk.streaming.common import STATE_PARTITIONS, CommitLog
 
 POSTING = '{"id": 5000000001, "title": "Engineer"}'
 
@@ -104,3 +104,17 @@ def test_each_batch_is_deduplicated_once(spark, tmp_path, monkeypatch, name):
         boards, store = spark.createDataFrame([(1, "x", "X")], schemas.BOARDS), spark.createDataFrame([], schemas.JOB_STORE)
         assert jobs.ingest_stream(spark, landing, boards, store, work).count() == 2
     assert passed.value == 3
+
+
+def test_state_has_few_partitions(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    _land(spark, landing, (1, "A", "x", 2, 200), (1, "A", "x", 2, 200), (2, "A", "y", 2, 200))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        rows = jobs.dedupe_landed_responses(spark, landing, str(work)).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(r.response_id for r in rows) == [1, 2]
+    assert len([p for p in (work / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]) == STATE_PARTITIONS
